@@ -18,7 +18,7 @@ def project_cast(df: DataFrame, columns: Sequence[tuple[str | int, str, str | No
     for source, new_name, dtype in columns:
         c = F.col(names[source]) if isinstance(source, int) else F.col(source)
         if dtype:
-            c = F.try_cast(c, dtype) if hasattr(F, "try_cast") else c.try_cast(dtype)
+            c = c.try_cast(dtype)
         out.append(c.alias(new_name))
     return df.select(*out)
 
