@@ -36,11 +36,19 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
     writer.csv(path)
 
 
+# Marker no writer emits: with it as the null token, an unquoted empty field reads as null while
+# a quoted empty field ("") reads as the empty string.
+NO_NULL_TOKEN = "\u0001"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",",
                    header: bool = False, multiline: bool = False) -> DataFrame:
-    """Delimited text with an explicit schema (or positional ``_c0..`` text columns without one)."""
+    """Delimited text with an explicit schema (or positional ``_c0..`` text columns without one).
+
+    Empty unquoted fields are null and ``""`` is the empty string, matching :func:`write_delimited`.
+    """
     reader = spark.read.option("sep", sep).option("header", header).option("multiLine", multiline) \
-        .option("mode", "PERMISSIVE")
+        .option("mode", "PERMISSIVE").option("nullValue", NO_NULL_TOKEN)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
