@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.nulls import normalize_tokens
 from tessera.operators import ranking
+from tessera.operators.quarantine import read_good, read_rejected, write_split
 from tessera.plans import stocks
 from tessera.session import fresh_dir
 from tessera.sources import files
@@ -171,3 +172,38 @@ SELECT NULLIF(symbol, 'n/a') AS symbol, NULLIF(name, 'n/a') AS name, lastsale, m
        NULLIF(industry, 'n/a') AS industry, NULLIF(summaryquote, 'n/a') AS summaryquote
 FROM companies
 """
+
+
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PRODUCT_FIELDS = ["product_id", "product_category_id", "product_name", "product_description", "product_price",
+                  "product_image"]
+
+
+def product_line_fields() -> F.Column:
+    """Typed product fields of an unquoted comma-separated ``line``, or null when the line does not
+    split into exactly six fields, the ids are not integers or the price is neither empty nor a
+    number. Double quotes are ordinary characters."""
+    parts = F.split(F.col("line"), ",", -1)
+    ident, category, price = parts.getItem(0), parts.getItem(1), parts.getItem(4)
+    ok = ((F.size(parts) == 6) & ident.rlike(INTEGER_TEXT) & category.rlike(INTEGER_TEXT)
+          & ident.try_cast("int").isNotNull() & category.try_cast("int").isNotNull()
+          & ((price == "") | price.rlike(NUMBER_TEXT)))
+    fields = F.struct(ident.try_cast("int").alias("product_id"), category.try_cast("int").alias("product_category_id"),
+                      parts.getItem(2).alias("product_name"), parts.getItem(3).alias("product_description"),
+                      F.when(price != "", price.try_cast("float")).alias("product_price"),
+                      parts.getItem(5).alias("product_image"))
+    return F.when(ok, fields)
+
+
+def quarantine_product_lines(lines: DataFrame, path: str) -> str:
+    """Parse product lines, writing parsed rows and rejected lines (unchanged) in one pass."""
+    return write_split(lines, product_line_fields(), ["line"], path)
+
+
+def parsed_products(spark: SparkSession, path: str) -> DataFrame:
+    return read_good(spark, path, PRODUCT_FIELDS)
+
+
+def rejected_product_lines(spark: SparkSession, path: str) -> DataFrame:
+    return read_rejected(spark, path, ["line"])
