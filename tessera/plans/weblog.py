@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.weblog import access_fields
+from tessera.functions.weblog import with_access_fields
 from tessera.operators.quarantine import read_good, read_rejected, write_split
 from tessera.session import fresh_dir
 from tessera.tables import read_table
@@ -14,19 +14,24 @@ REQUEST_COLUMNS = ["source", "ip", "request_time", "method", "path", "path_decod
 RAW_COLUMNS = ["source", "line"]
 
 
-def _parsed_struct() -> F.Column:
-    f = access_fields("line")
-    return F.when(f.isNotNull(), F.struct(F.col("source"), *[f[c].alias(c) for c in REQUEST_COLUMNS[1:]]))
+def _with_parsed(log: DataFrame) -> DataFrame:
+    f = F.col("__request")
+    parsed = F.when(f.isNotNull(), F.struct(F.col("source"), *[f[c].alias(c) for c in REQUEST_COLUMNS[1:]]))
+    return with_access_fields(log, "line", "__request").withColumn("__parsed", parsed)
 
 
 def requests(log: DataFrame) -> DataFrame:
-    """Typed request rows of the lines that fit the log format (repeated lines kept)."""
-    return log.select(_parsed_struct().alias("r")).filter(F.col("r").isNotNull()).select("r.*")
+    """Typed request rows of the lines that fit the log format (repeated lines kept).
+
+    For several reports over the same log, parse once with :func:`parse_access_log` and read the
+    stored table instead: a filter placed on these columns is pushed below the parse and repeats it.
+    """
+    return _with_parsed(log).filter(F.col("__parsed").isNotNull()).select("__parsed.*")
 
 
 def parse_access_log(log: DataFrame, path: str) -> str:
     """Write typed requests and the unparsable lines (unchanged) in one pass; returns the folder."""
-    return write_split(log, _parsed_struct(), RAW_COLUMNS, path)
+    return write_split(_with_parsed(log), F.col("__parsed"), RAW_COLUMNS, path)
 
 
 def stored_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -61,16 +66,21 @@ FROM t WHERE local_time IS NOT NULL
 """
 
 
-def access_status_per_hour(log: DataFrame) -> DataFrame:
-    """Requests and bytes served per UTC hour and status."""
-    r = requests(log)
+def _parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the raw log once into a stored request table and read it back for reporting."""
+    path = parse_access_log(read_table(spark, data_dir, "access_log"), fresh_dir(spark, "access_log"))
+    return stored_requests(spark, path)
+
+
+def access_status_per_hour(r: DataFrame) -> DataFrame:
+    """Requests and bytes served per UTC hour and status, from the typed request table."""
     return (r.groupBy(F.date_trunc("hour", "request_time").cast("timestamp_ntz").alias("hour"), "status")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes_sent")))
 
 
 def run_access_status_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access_status_per_hour(read_table(spark, data_dir, "access_log"))
+    return access_status_per_hour(_parsed_once(spark, data_dir))
 
 
 ACCESS_STATUS_PER_HOUR_SQL = f"""
@@ -82,12 +92,12 @@ FROM ({PARSE_ACCESS_LOG_SQL}) r GROUP BY 1, 2
 PRODUCT_PATH = r"^/(product|add_to_cart)/([0-9]+)$"
 
 
-def product_page_views(log: DataFrame, products: DataFrame) -> DataFrame:
+def product_page_views(requests_table: DataFrame, products: DataFrame) -> DataFrame:
     """Views and add-to-cart requests (status 200) per product id, with the product's name.
 
     Counts are aggregated first; the product names are joined to the (small) result.
     """
-    r = requests(log).filter(F.col("status") == 200)
+    r = requests_table.filter(F.col("status") == 200)
     hits = r.select(F.regexp_extract("path_decoded", PRODUCT_PATH, 1).alias("kind"),
                     F.regexp_extract("path_decoded", PRODUCT_PATH, 2).try_cast("int").alias("product_id")) \
         .filter(F.col("kind") != "")
@@ -99,7 +109,7 @@ def product_page_views(log: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def run_product_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_page_views(read_table(spark, data_dir, "access_log"), read_table(spark, data_dir, "products"))
+    return product_page_views(_parsed_once(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
 PRODUCT_PAGE_VIEWS_SQL = f"""
