@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tessera.operators.merge import delete_rows, update_rows
 from tessera.plans import retail
 from tessera.session import fresh_dir, unique_name
+from tessera.functions.money import cents, money_sum
+from tessera.sources import jdbc
 from tessera.sources import warehouse as wh
 from tessera.tables import read_table
 
@@ -314,3 +316,34 @@ def run_delete_canceled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 DELETE_CANCELED_ORDERS_SQL = """
 SELECT * FROM shop_orders WHERE order_status IS NULL OR order_status <> 'CANCELED'
 """
+
+# End-to-end refresh --------------------------------------------------------------------------------
+
+
+def revenue_from_staged(lines: DataFrame, products: DataFrame, categories: DataFrame, departments: DataFrame,
+                        year: int = 2014) -> DataFrame:
+    """Department monthly revenue from staged lines (already de-duplicated, dated and of existing
+    orders); the month filter prunes the staged month partitions."""
+    months = [f"{year}-{m:02d}" for m in range(1, 13)]
+    dims = retail.product_departments(products, categories, departments).select(
+        F.col("product_id").alias("order_item_product_id"), "department_name")
+    return (lines.filter(F.col("order_month").isin(months)).join(dims, "order_item_product_id")
+            .groupBy("department_name", "order_month")
+            .agg(money_sum(cents("order_item_subtotal")).alias("revenue")))
+
+
+def revenue_refresh(spark: SparkSession, data_dir: str, url: str, table: str, root: str, year: int = 2014,
+                    database: str = "retail_stage") -> None:
+    """One warehouse run: import the shop tables to staging, stage lines by month, compute the
+    department monthly revenue from the staged tables and publish it to database table ``table``.
+
+    Every step replaces its own output (staging tables, staged months, the database table), so a
+    rerun after a failure at any step ends with the same rows and none doubled.
+    """
+    sources = {name: read_table(spark, data_dir, name) for name in SHOP_TABLES}
+    import_tables(spark, sources, database, f"{root}/stage")
+    staged = f"{root}/order_lines_by_month"
+    load_order_lines_by_month(spark.table(f"{database}.shop_orders"), spark.table(f"{database}.order_lines"), staged)
+    report = revenue_from_staged(read_staged_lines(spark, staged), spark.table(f"{database}.products"),
+                                 spark.table(f"{database}.categories"), spark.table(f"{database}.departments"), year)
+    jdbc.write_table(report, url, table, mode="overwrite")
