@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import epoch_millis, from_epoch_millis
 from tessera.functions.nulls import normalize_tokens
 from tessera.operators import ranking
 from tessera.operators.quarantine import read_good, read_rejected, write_split
 from tessera.plans import stocks
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, has_hive_catalog, unique_name
 from tessera.sources import files
 from tessera.tables import read_table
 
@@ -207,3 +208,57 @@ def parsed_products(spark: SparkSession, path: str) -> DataFrame:
 
 def rejected_product_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_rejected(spark, path, ["line"])
+
+
+# Avro table with an external schema ---------------------------------------------------------------
+
+ORDERS_AVRO_SCHEMA = """{
+  "type": "record", "name": "orders", "namespace": "shop",
+  "fields": [
+    {"name": "order_id", "type": ["null", "long"], "default": null},
+    {"name": "order_date", "type": ["null", "long"], "default": null},
+    {"name": "order_customer_id", "type": ["null", "long"], "default": null},
+    {"name": "order_status", "type": ["null", "string"], "default": null}
+  ]
+}"""
+
+
+def write_schema_file(spark: SparkSession, folder: str, text: str) -> str:
+    """Write ``text`` as a single file in ``folder`` and return that file's path."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(folder)
+    return spark.read.text(folder).select(F.col("_metadata.file_path")).first()[0]
+
+
+def orders_avro_by_month(spark: SparkSession, orders: DataFrame, table: str, root: str) -> DataFrame:
+    """Store orders in an Avro table whose record schema comes from a schema file, dates as epoch
+    milliseconds, partitioned by order month (yyyy-MM); returns the stored rows read back.
+
+    Avro tables are Hive tables, so the session needs Hive support.
+    """
+    if not has_hive_catalog(spark):
+        raise RuntimeError("Avro tables need a session built with Hive support (enableHiveSupport())")
+    schema_file = write_schema_file(spark, f"{root}/schema", ORDERS_AVRO_SCHEMA)
+    spark.sql(f"CREATE TABLE {table} PARTITIONED BY (order_month STRING) STORED AS AVRO "
+              f"LOCATION '{root}/data' TBLPROPERTIES ('avro.schema.url' = '{schema_file}')")
+    rows = orders.select("order_id", epoch_millis("order_date").alias("order_date"), "order_customer_id",
+                         "order_status", F.date_format("order_date", "yyyy-MM").alias("order_month"))
+    view = f"orders_for_{table}"
+    rows.createOrReplaceTempView(view)
+    spark.conf.set("hive.exec.dynamic.partition.mode", "nonstrict")
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (order_month) SELECT * FROM {view}")
+    spark.catalog.dropTempView(view)
+    stored = spark.table(table)
+    return stored.select("order_id", F.col("order_date").alias("order_date_ms"), "order_customer_id",
+                         "order_status", "order_month", from_epoch_millis("order_date").alias("order_ts"))
+
+
+def run_orders_avro_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = unique_name("orders_avro")
+    return orders_avro_by_month(spark, read_table(spark, data_dir, "shop_orders"), table, fresh_dir(spark, table))
+
+
+ORDERS_AVRO_BY_MONTH_SQL = """
+SELECT order_id, CAST(epoch_ms(order_date) AS BIGINT) AS order_date_ms, order_customer_id, order_status,
+       strftime(order_date, '%Y-%m') AS order_month, order_date AS order_ts
+FROM shop_orders
+"""
