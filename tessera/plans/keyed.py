@@ -58,10 +58,15 @@ WHERE value IS NOT NULL
 """
 
 
+def stored_order(df: DataFrame) -> DataFrame:
+    """Add ``__seq``, the row's place in stored order: file path, then row index within the file."""
+    return df.withColumn("__seq", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
 def stock_items(raw: DataFrame) -> DataFrame:
     """Quote items keyed by (ticker, trade date); a later put (in stored row order) replaces the
-    whole item. Volume stays a whole number."""
-    puts = raw.withColumn("__seq", F.monotonically_increasing_id()).select(
+    whole item. Volume stays a whole number. ``raw`` is the stored quote table as read from files."""
+    puts = stored_order(raw).select(
         "stockticker", stocks.day_month_year("transactiondate").alias("trade_date"),
         *[F.col(c).cast("double").alias(CELL_QUALIFIERS[c]) for c in stocks.PRICE_COLUMNS],
         F.col("volume").alias("v"), "__seq").filter(F.col("trade_date").isNotNull())
@@ -76,9 +81,14 @@ def run_stock_item_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STOCK_ITEMS_SQL = f"""
-SELECT DISTINCT stockticker, trade_date, CAST(openprice AS DOUBLE) AS op, CAST(highprice AS DOUBLE) AS hp,
+WITH q AS (SELECT *, ROW_NUMBER() OVER () AS pos FROM stock_quotes),
+t AS (SELECT *, CASE WHEN regexp_matches(transactiondate, '^[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{4}}$')
+                     THEN CAST(try_strptime(transactiondate, '%d-%b-%Y') AS DATE) END AS trade_date FROM q),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY stockticker, trade_date ORDER BY pos DESC) AS rn
+      FROM t WHERE trade_date IS NOT NULL)
+SELECT stockticker, trade_date, CAST(openprice AS DOUBLE) AS op, CAST(highprice AS DOUBLE) AS hp,
        CAST(lowprice AS DOUBLE) AS lp, CAST(closeprice AS DOUBLE) AS cp, volume AS v
-FROM ({stocks.LOAD_STOCK_QUOTES_SQL}) q
+FROM r WHERE rn = 1
 """
 
 
