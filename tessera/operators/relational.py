@@ -108,3 +108,41 @@ def rows_to_map(df: DataFrame, cols: Sequence[str], name: str = "fields") -> Dat
 def rows_to_json(df: DataFrame, cols: Sequence[str] | None = None, name: str = "json") -> DataFrame:
     """Each row (or the chosen columns) as one JSON text."""
     return df.select(F.to_json(F.struct(*(cols or df.columns))).alias(name))
+
+
+def broadcast_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
+    """Join with ``small`` replicated to every task, after checking that it really is small.
+
+    The row count of ``small`` is measured first (one aggregate); above ``max_rows`` the join is
+    left to the planner (sort-merge, or a broadcast chosen by adaptive execution at run time).
+    """
+    rows = small.agg(F.count(F.lit(1))).first()[0]
+    side = F.broadcast(small) if rows <= max_rows else small
+    return big.join(side, on, how)
+
+
+def string_columns(df: DataFrame, col: str, sep: str = " ") -> DataFrame:
+    """Common text derivations of ``col``: first token, split once, a prefix, trimmed, lower-cased,
+    and with separators replaced."""
+    c = F.col(col)
+    return df.select(
+        "*",
+        F.split(c, sep).getItem(0).alias(f"{col}_first"),
+        F.split(c, sep, 2).alias(f"{col}_split_once"),
+        F.substring(c, 1, 3).alias(f"{col}_prefix"),
+        F.trim(c).alias(f"{col}_trimmed"),
+        F.lower(c).alias(f"{col}_lower"),
+        F.replace(c, F.lit(sep), F.lit("_")).alias(f"{col}_joined"),
+    )
+
+
+def numeric_columns(df: DataFrame, col: str, divisor: int) -> DataFrame:
+    """Rounded, divided, integer-divided and non-negative modulo forms of ``col``."""
+    c = F.col(col)
+    return df.select(
+        "*",
+        F.round(c, 2).alias(f"{col}_rounded"),
+        F.try_divide(c, F.lit(divisor)).alias(f"{col}_ratio"),
+        F.expr(f"`{col}` div {divisor}").alias(f"{col}_quotient"),
+        F.pmod(c, F.lit(divisor)).alias(f"{col}_remainder"),
+    )

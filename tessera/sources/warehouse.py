@@ -120,3 +120,31 @@ def replicate_rows(df: DataFrame, copies: int) -> DataFrame:
     side is broadcast or collected.
     """
     return df.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+
+
+def load_table(df: DataFrame, table: str, overwrite: bool = False) -> None:
+    """Load rows into an existing table: cast to its columns by position, then append or replace."""
+    spark = df.sparkSession
+    target = spark.table(table).schema
+    cast = df.select(*[df[df.columns[i]].cast(f.dataType).alias(f.name) for i, f in enumerate(target.fields)])
+    cast.write.insertInto(table, overwrite=overwrite)
+
+
+def sql_view(df: DataFrame, name: str, cache: bool = False) -> None:
+    """Name a dataset for SQL, optionally cached for repeated queries."""
+    df.createOrReplaceTempView(name)
+    if cache:
+        df.sparkSession.catalog.cacheTable(name)
+
+
+def describe_table(spark: SparkSession, table: str) -> DataFrame:
+    return spark.sql(f"DESCRIBE TABLE {table}")
+
+
+def truncate_table(spark: SparkSession, table: str) -> None:
+    spark.sql(f"TRUNCATE TABLE {table}")
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Drop a table; for external tables the files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -183,3 +183,12 @@ def latest_totals(spark: SparkSession, sink: str, key: str = "word") -> DataFram
 def ingest(stream: DataFrame) -> DataFrame:
     """The feed rows unchanged, flagged as ingested."""
     return stream.withColumn("ingested", F.lit(True))
+
+
+def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a text socket, stamped with their ingest time (for trials, not production)."""
+    return (spark.readStream.format("socket").option("host", host).option("port", port)
+            .option("includeTimestamp", True).load()
+            .select(F.monotonically_increasing_id().alias("line_id"),
+                    F.col("timestamp").cast("timestamp_ntz").alias("event_time"),
+                    F.col("timestamp").cast("timestamp_ntz").alias("arrival_time"), F.col("value").alias("text")))
