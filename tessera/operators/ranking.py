@@ -20,6 +20,18 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
+def top_n_distinct_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
+                             rank_col: str = "rank") -> DataFrame:
+    """At most n *distinct* rows per group, numbered 1..n, where ``order`` covers every column.
+
+    Exact repeats tie on a full-row order, so ``dense_rank`` numbers distinct rows; the repeats
+    are removed only among the few kept rows. This avoids a full-table distinct before ranking,
+    and the per-task group limit still applies below the shuffle.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(rank_col, F.dense_rank().over(w)).filter(F.col(rank_col) <= n).distinct()
+
+
 def dense_top_n_per_group(df: DataFrame, keys: Sequence[str], value: str, n: int,
                           rank_col: str = "price_rank") -> DataFrame:
     """Every row whose non-null value is among the n highest distinct values of its group."""

@@ -71,10 +71,13 @@ DISTINCT_QUOTES_SQL = f"SELECT DISTINCT * FROM ({LOAD_STOCK_QUOTES_SQL}) q"
 
 
 def top_stocks_per_day(raw: DataFrame, n: int = 3) -> DataFrame:
-    """Up to n traded (volume > 0) stocks per day by volume, ties by ticker, with ``trademonth``."""
-    traded = quotes(raw).filter(F.col("volume") > 0)
+    """Up to n distinct traded (volume > 0) quotes per day by volume, ties by ticker, with ``trademonth``.
+
+    Repeated rows are removed among the kept rows only, not across the whole table.
+    """
+    traded = typed_quotes(raw).filter(F.col("volume") > 0)
     order = [F.col("volume").desc(), F.col("stockticker").asc(), *[F.col(c).asc() for c in PRICE_COLUMNS]]
-    top = ranking.top_n_per_group(traded, ["trade_date"], order, n)
+    top = ranking.top_n_distinct_per_group(traded, ["trade_date"], order, n)
     return top.select(F.date_format("trade_date", "yyyyMM").alias("trademonth"), "trade_date",
                       F.col("rank").cast("int"), "stockticker", *PRICE_COLUMNS, "volume")
 
