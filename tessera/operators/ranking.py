@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import shared_root
+
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -86,9 +88,15 @@ def global_sort(df: DataFrame, order: Sequence[Column], position_col: str | None
 
 
 def with_positions(ordered: DataFrame, position_col: str) -> DataFrame:
-    """Number the rows of an already ordered DataFrame 1..N, keeping its order, in parallel."""
+    """Number the rows of an already ordered DataFrame 1..N, keeping its order, in parallel.
+
+    The ordered rows are checkpointed to the shared folder once, so the sort runs once and both
+    the partition counts and the numbering read the same rows in the same places.
+    """
+    shared_root(ordered.sparkSession)
     tagged = (ordered.withColumn("__part", F.spark_partition_id())
-                     .withColumn("__idx", F.monotonically_increasing_id()))
+                     .withColumn("__idx", F.monotonically_increasing_id())
+                     .checkpoint(eager=True))
     sizes = tagged.groupBy("__part").agg(F.count("*").alias("__n"), F.min("__idx").alias("__first"))
     offsets = sizes.withColumn(
         "__offset", F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(

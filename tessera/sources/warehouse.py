@@ -21,7 +21,13 @@ def ensure_database(spark: SparkSession, name: str) -> None:
 def save_table(df: DataFrame, name: str, path: str, mode: str = "overwrite", fmt: str = "parquet",
                partition_by: Sequence[str] = (), bucket_by: tuple[int, Sequence[str]] | None = None,
                sort_by: Sequence[str] = ()) -> None:
-    """Store ``df`` as catalog table ``name`` at ``path``; optionally partitioned or bucketed."""
+    """Store ``df`` as catalog table ``name`` at ``path``; optionally partitioned or bucketed.
+
+    A bucketed table is first hash-partitioned on its bucket columns into as many tasks as
+    buckets, so each bucket is written as one file instead of one file per task.
+    """
+    if bucket_by and not partition_by:
+        df = df.repartition(bucket_by[0], *bucket_by[1])
     writer = df.write.mode(mode).format(fmt).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
