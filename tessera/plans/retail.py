@@ -730,3 +730,24 @@ FROM ({DENORMALIZE_SALES_SQL}) s
 WHERE year(order_date) = 2014
 GROUP BY 1, 2
 """
+
+
+def run_department_revenue_from_sales(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
+    """Department monthly revenue computed from the denormalised sales rows; equals the report
+    built from the base tables."""
+    return department_monthly_revenue_from_sales(run_denormalize_sales(spark, data_dir), year)
+
+
+def orders_as_json(orders: DataFrame) -> DataFrame:
+    """Each order as one JSON text, parsed back into typed columns beside it."""
+    text = orders.select("order_id", F.to_json(F.struct(*orders.columns)).alias("json"))
+    parsed = F.from_json("json", "order_id BIGINT, order_date TIMESTAMP_NTZ, order_customer_id BIGINT, "
+                                 "order_status STRING")
+    return text.select("json", parsed.alias("o")).select("json", "o.*")
+
+
+def run_orders_json_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_as_json(read_table(spark, data_dir, "shop_orders")).drop("json")
+
+
+ORDERS_JSON_TEXT_SQL = "SELECT * FROM shop_orders"

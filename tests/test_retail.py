@@ -34,6 +34,8 @@ CASES = [
     ("first_products_per_category", retail.run_first_products_per_category, retail.FIRST_PRODUCTS_PER_CATEGORY_SQL),
     ("denormalize_sales", retail.run_denormalize_sales, retail.DENORMALIZE_SALES_SQL),
     ("department_monthly_revenue", retail.run_department_monthly_revenue, retail.DEPARTMENT_MONTHLY_REVENUE_SQL),
+    ("department_revenue_from_sales", retail.run_department_revenue_from_sales, retail.DEPARTMENT_MONTHLY_REVENUE_SQL),
+    ("orders_json_text", retail.run_orders_json_text, retail.ORDERS_JSON_TEXT_SQL),
 ]
 
 
