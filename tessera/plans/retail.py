@@ -50,6 +50,16 @@ def order_totals(lines: DataFrame) -> DataFrame:
             .agg(money_sum("amount").alias("order_total"), F.count(F.lit(1)).alias("line_count")))
 
 
+def lines_of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each distinct line whose order exists, with the columns of ``orders`` (keyed
+    ``order_item_order_id``).
+
+    The join comes first and the repeats are removed after it: the join already clusters the
+    rows by order id, so removing repeats needs no second shuffle of the lines.
+    """
+    return lines.join(orders, "order_item_order_id").dropDuplicates(["order_item_order_id", "order_item_id"])
+
+
 def order_days(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", F.to_date("order_date").alias("order_day"), "order_customer_id",
                          "order_status")
@@ -667,9 +677,8 @@ def denormalize_sales(orders: DataFrame, lines: DataFrame, products: DataFrame,
     """One wide row per distinct line whose order, product, category and department all exist."""
     dims = product_departments(products, categories, departments).select(
         F.col("product_id").alias("order_item_product_id"), "department_id", "department_name")
-    sales = (distinct_lines(lines).join(dims, "order_item_product_id")
-             .join(orders.select(F.col("order_id").alias("order_item_order_id"), "order_date", "order_status"),
-                   "order_item_order_id"))
+    dated = orders.select(F.col("order_id").alias("order_item_order_id"), "order_date", "order_status")
+    sales = lines_of_orders(lines, dated).join(dims, "order_item_product_id")
     return sales.select("department_id", "department_name", "order_item_id", "order_item_order_id",
                         "order_item_product_id", "order_item_quantity", "order_item_subtotal",
                         "order_item_product_price", "order_date", "order_status")

@@ -56,7 +56,7 @@ def staged_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct lines of existing orders with the order's date and month."""
     dated = orders.select(F.col("order_id").alias("order_item_order_id"),
                           F.to_date("order_date").alias("order_item_order_date"))
-    return (retail.distinct_lines(lines).join(dated, "order_item_order_id")
+    return (retail.lines_of_orders(lines, dated)
             .select(*LINE_COLUMNS, "order_item_order_date",
                     F.date_format("order_item_order_date", "yyyy-MM").alias("order_month")))
 
