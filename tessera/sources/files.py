@@ -99,9 +99,18 @@ def read_columnar(spark: SparkSession, path: str, fmt: str = "orc") -> DataFrame
     return spark.read.format(fmt).load(path)
 
 
-def compressed_copy(df: DataFrame, path: str, codec: str = "gzip", sep: str = ",") -> None:
-    """Rewrite rows as compressed delimited text (every row, repeats included)."""
-    write_delimited(df, path, sep=sep, codec=codec)
+def compressed_copy(df: DataFrame, path: str, codec: str = "gzip", sep: str = ",", sort: bool = False) -> None:
+    """Rewrite rows as compressed delimited text (every row, repeats included), optionally in a
+    total order over all columns (a range-partitioned sort, so files follow one another)."""
+    write_delimited(df.orderBy(*df.columns) if sort else df, path, sep=sep, codec=codec)
+
+
+def parse_delimited_lines(lines: DataFrame, schema: str, col: str = "value", sep: str = ",") -> DataFrame:
+    """Typed records from raw delimited lines with a fixed schema; a line whose fields do not fit
+    keeps its text in ``_corrupt`` and nulls elsewhere, so bad lines never fail the job."""
+    options = {"sep": sep, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    full = f"{schema}, _corrupt STRING"
+    return lines.select(F.from_csv(F.col(col), full, options).alias("r")).select("r.*")
 
 
 def scan_folders(spark: SparkSession, root: str, pattern: str, schema: StructType | str,

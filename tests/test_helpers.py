@@ -9,7 +9,7 @@ from tessera.operators import relational
 from tessera.operators.python_functions import apply_per_group, apply_per_partition
 from tessera.plans import retail, stocks
 from tessera.session import fresh_dir, unique_name
-from tessera.sources import jdbc
+from tessera.sources import files, jdbc
 from tessera.sources import warehouse as wh
 from tessera.tables import read_table
 
@@ -91,3 +91,35 @@ def test_import_all_tables(spark):
     names = jdbc.import_all(spark, url, db, fresh_dir(spark, "import_all"))
     assert sorted(names) == ["first_t", "second_t"]
     assert spark.table(f"{db}.second_t").count() == 5
+
+
+def test_parse_delimited_lines_keeps_bad_lines(spark):
+    # Made-up card lines: two good, one with a text where a number belongs, one short.
+    lines = spark.createDataFrame([("RED|HEART|7",), ("BLACK|SPADE|10",), ("RED|HEART|x",), ("RED",)], "value string")
+    out = F.col("_corrupt").isNull()
+    parsed = files.parse_delimited_lines(lines, "color STRING, suit STRING, pip INT", sep="|")
+    good = sorted((r.color, r.suit, r.pip) for r in parsed.filter(out).collect())
+    assert good == [("BLACK", "SPADE", 10), ("RED", "HEART", 7)]
+    assert parsed.filter(~out).count() == 2
+
+
+def test_sorted_compressed_copy(spark):
+    path = fresh_dir(spark, "sorted_gz")
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b"), (1, "a")], "k int, v string")
+    files.compressed_copy(df.repartition(3), path, "gzip", sort=True)
+    back = files.read_delimited(spark, path, "k INT, v STRING").withColumn("f", F.col("_metadata.file_name"))
+    per_file = {}
+    for r in back.collect():  # one gzip file is one read task, read in file order
+        per_file.setdefault(r.f, []).append(r.k)
+    assert [k for f in sorted(per_file) for k in per_file[f]] == [1, 1, 2, 3]
+
+
+def test_import_table_modes(spark):
+    url = f"jdbc:derby:memory:one_{uuid.uuid4().hex[:10]};create=true"
+    jdbc.write_table(spark.range(4), url, "NUMS")
+    target, path = unique_name("nums"), fresh_dir(spark, "nums")
+    jdbc.import_table(spark, url, "NUMS", target, path)
+    jdbc.import_table(spark, url, "NUMS", target, path, mode="append")
+    assert spark.table(target).count() == 8
+    jdbc.import_table(spark, url, "NUMS", target, fresh_dir(spark, "nums"), mode="overwrite")
+    assert spark.table(target).count() == 4
