@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,18 @@ def day_month_year(col: Column | str) -> Column:
     return F.when(c.rlike(DAY_MONTH_YEAR_SHAPE), F.try_to_date(c, DAY_MONTH_YEAR_FORMAT))
 
 
+def ntz_literal(value: dt.datetime | dt.date | str) -> Column:
+    """A time-zone-free timestamp constant, built from text so that neither the Python process's
+    nor the session's time zone can shift it."""
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def month_text(col: Column | str) -> Column:
     """yyyy-MM of a date or timestamp."""
     return F.date_format(_col(col), "yyyy-MM")

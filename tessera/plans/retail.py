@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import ntz_literal
 from tessera.functions.money import cents, money_sum
 from tessera.operators import ranking
 from tessera.operators.aggregate import count_by_keys
@@ -69,7 +70,7 @@ def _day_range(col: str, first: dt.date, last: dt.date) -> Column:
     """Order days in [first, last] as a predicate on the raw timestamp, so it reaches the scan."""
     start = dt.datetime.combine(first, dt.time())
     end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    return (F.col(col) >= F.lit(start).cast("timestamp_ntz")) & (F.col(col) < F.lit(end).cast("timestamp_ntz"))
+    return (F.col(col) >= ntz_literal(start)) & (F.col(col) < ntz_literal(end))
 
 
 def _as_date(value) -> dt.date:
@@ -405,7 +406,7 @@ GROUP BY 1 ORDER BY 1
 def completed_orders_per_day(orders: DataFrame, cutoff="2013-12-14") -> DataFrame:
     """Completed orders per order day on or before ``cutoff``."""
     end = dt.datetime.combine(_as_date(cutoff) + dt.timedelta(days=1), dt.time())
-    picked = orders.filter((F.col("order_date") < F.lit(end).cast("timestamp_ntz"))
+    picked = orders.filter((F.col("order_date") < ntz_literal(end))
                            & (F.col("order_status") == "COMPLETE"))
     return count_by_keys(order_days(picked), ["order_day"], "complete_count").orderBy("order_day")
 

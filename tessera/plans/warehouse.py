@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators.merge import delete_rows, update_rows
 from tessera.plans import retail
 from tessera.session import fresh_dir, unique_name
+from tessera.functions.dates import ntz_literal
 from tessera.functions.money import cents, money_sum
 from tessera.sources import jdbc
 from tessera.sources import warehouse as wh
@@ -95,9 +96,8 @@ def append_month_partition(spark: SparkSession, orders: DataFrame, lines: DataFr
     month's lines to it; other partitions are untouched."""
     first = dt.date.fromisoformat(f"{month}-01")
     following = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    month_orders = orders.filter((F.col("order_date") >= F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz"))
-                                 & (F.col("order_date") < F.lit(dt.datetime.combine(following, dt.time()))
-                                    .cast("timestamp_ntz")))
+    month_orders = orders.filter((F.col("order_date") >= ntz_literal(first))
+                                 & (F.col("order_date") < ntz_literal(following)))
     rows = staged_lines(month_orders, lines).drop("order_month")
     wh.insert_static_partition(spark, rows, table, {"order_month": month})
 
@@ -121,8 +121,8 @@ def load_year_month_partitions(spark: SparkSession, orders: DataFrame, table: st
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (order_id BIGINT, order_date TIMESTAMP_NTZ, "
               f"order_customer_id BIGINT, order_status STRING, order_year STRING, order_month STRING) "
               f"USING parquet PARTITIONED BY (order_year, order_month) LOCATION '{path}'")
-    start = F.lit(dt.datetime(year, 1, 1)).cast("timestamp_ntz")
-    end = F.lit(dt.datetime(year + 1, 1, 1)).cast("timestamp_ntz")
+    start = ntz_literal(dt.date(year, 1, 1))
+    end = ntz_literal(dt.date(year + 1, 1, 1))
     rows = (orders.filter((F.col("order_date") >= start) & (F.col("order_date") < end))
             .select(*ORDER_COLUMNS, F.date_format("order_date", "MM").alias("order_month")))
     wh.insert_mixed_partitions(spark, rows, table, {"order_year": str(year)}, ["order_month"])
@@ -276,7 +276,7 @@ def change_orders(spark: SparkSession, table: str, root: str, change) -> str:
 
 def close_completed(orders: DataFrame, before: str = "2014-01-01") -> DataFrame:
     """Set status CLOSED on COMPLETE orders dated before ``before``; null statuses untouched."""
-    cutoff = F.lit(dt.datetime.fromisoformat(before)).cast("timestamp_ntz")
+    cutoff = ntz_literal(before)
     return update_rows(orders, (F.col("order_status") == "COMPLETE") & (F.col("order_date") < cutoff),
                        {"order_status": F.lit("CLOSED")})
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.functions.dates import ntz_literal
 from tessera.functions.text import hashtags, words
 
 FEED_SCHEMA = "line_id BIGINT, event_time TIMESTAMP_NTZ, arrival_time TIMESTAMP_NTZ, text STRING"
@@ -120,7 +121,7 @@ def running_word_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS) ->
 
 def baseline_counts(feed: DataFrame, before) -> DataFrame:
     """Static word counts over the posts (each line id once) with event time before ``before``."""
-    posts = feed.filter(F.col("event_time") < F.lit(before).cast("timestamp_ntz")).dropDuplicates(["line_id"])
+    posts = feed.filter(F.col("event_time") < ntz_literal(before)).dropDuplicates(["line_id"])
     return (posts.select(F.explode(words("text")).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("baseline")))
 
