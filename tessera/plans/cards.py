@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import count_by_keys
+from tessera.sources.warehouse import replicate_rows
 
 DECK_SCHEMA = "color STRING, suit STRING, pip STRING"
 
@@ -55,3 +56,16 @@ def pruned_suit_count(spark: SparkSession, path: str, pip: str = "K", color: str
     deck = read_distributed(spark, path)
     chosen = deck.filter((F.col("pip") == pip) & (F.col("color") == color))
     return count_by_keys(chosen, ["suit"], "card_count")
+
+
+def replicated_deck_by_suit(records: DataFrame, copies: int, path: str) -> None:
+    """Store ``copies`` copies of the deck partitioned by suit (a bulk-load workload): each copy is
+    generated inside the reading tasks and rows are range-partitioned on (suit, copy) for the write."""
+    deck = replicate_rows(cards(records).select("color", "suit", "pip"), copies)
+    deck.repartitionByRange("suit", "copy").write.mode("errorifexists").partitionBy("suit").parquet(path)
+
+
+def replicated_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Cards per suit and copy count in a stored replicated deck."""
+    stored = spark.read.schema("color STRING, pip STRING, copy INT, suit STRING").parquet(path)
+    return stored.groupBy("suit").agg(F.count_distinct("copy").alias("copies"), F.count(F.lit(1)).alias("card_count"))

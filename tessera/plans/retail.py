@@ -761,3 +761,25 @@ def run_orders_json_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERS_JSON_TEXT_SQL = "SELECT * FROM shop_orders"
+
+
+def daily_product_sets(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order day, the distinct products sold as one ascending list (the nested form of
+    :func:`daily_distinct_products`). A day's list is bounded by the product dimension."""
+    pairs = daily_distinct_products(orders, lines).select("order_day", "order_item_product_id")
+    return (pairs.groupBy("order_day")
+            .agg(F.sort_array(F.collect_list("order_item_product_id")).alias("product_ids"))
+            .select("order_day", F.size("product_ids").alias("product_count"), "product_ids"))
+
+
+def run_daily_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders, lines = _shop(spark, data_dir, "shop_orders", "order_lines")
+    return daily_product_sets(orders, lines)
+
+
+DAILY_PRODUCT_SETS_SQL = """
+SELECT CAST(o.order_date AS DATE) AS order_day, CAST(COUNT(DISTINCT l.order_item_product_id) AS INTEGER) AS product_count,
+       list_sort(list(DISTINCT l.order_item_product_id)) AS product_ids
+FROM order_lines l JOIN shop_orders o ON l.order_item_order_id = o.order_id
+GROUP BY 1
+"""

@@ -36,6 +36,7 @@ CASES = [
     ("department_monthly_revenue", retail.run_department_monthly_revenue, retail.DEPARTMENT_MONTHLY_REVENUE_SQL),
     ("department_revenue_from_sales", retail.run_department_revenue_from_sales, retail.DEPARTMENT_MONTHLY_REVENUE_SQL),
     ("orders_json_text", retail.run_orders_json_text, retail.ORDERS_JSON_TEXT_SQL),
+    ("daily_product_sets", retail.run_daily_product_sets, retail.DAILY_PRODUCT_SETS_SQL),
 ]
 
 
