@@ -23,15 +23,24 @@ CELL_QUALIFIERS = {"openprice": "op", "highprice": "hp", "lowprice": "lp", "clos
 ITEM_COLUMNS = ["stockticker", "trade_date", "op", "hp", "lp", "cp", "v"]
 
 
+def stored_order(df: DataFrame) -> DataFrame:
+    """Add ``__seq``, the row's place in stored order: file path, then row index within the file."""
+    return df.withColumn("__seq", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
 def stock_cells(raw: DataFrame, family: str = "sd") -> DataFrame:
     """Distinct quotes with a usable date as cells: row key ``ticker,yyyy-MM-dd``, one cell per
-    price and volume (as doubles); null values give no cell."""
-    q = stocks.quotes(raw).select(
-        F.concat_ws(",", "stockticker", F.date_format("trade_date", "yyyy-MM-dd")).alias("row_key"),
-        *[F.col(src).cast("double").alias(q) for src, q in CELL_QUALIFIERS.items()])
-    cells = q.unpivot(["row_key"], list(CELL_QUALIFIERS.values()), "qualifier", "value")
-    return cells.filter(F.col("value").isNotNull()).select("row_key", F.lit(family).alias("family"),
-                                                           "qualifier", "value")
+    price and volume (as doubles). A null value puts no cell; when two different quotes share a
+    row key, the later one in stored order wins each cell. ``raw`` is the stored quote table."""
+    q = stored_order(raw).select(
+        F.concat_ws(",", "stockticker", F.date_format(stocks.day_month_year("transactiondate"), "yyyy-MM-dd"))
+        .alias("row_key"),
+        *[F.col(src).cast("double").alias(q) for src, q in CELL_QUALIFIERS.items()], "__seq",
+    ).filter(stocks.day_month_year("transactiondate").isNotNull())
+    cells = q.unpivot(["row_key", "__seq"], list(CELL_QUALIFIERS.values()), "qualifier", "value")
+    puts = cells.filter(F.col("value").isNotNull()).select(
+        "row_key", F.lit(family).alias("family"), "qualifier", "value", F.col("__seq").alias("seq"))
+    return merge.cell_upsert(puts).select("row_key", "family", "qualifier", "value")
 
 
 def store_keyed(df: DataFrame, name: str, path: str, keys: Sequence[str], buckets: int = 16) -> None:
@@ -46,23 +55,21 @@ def run_stock_cell_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STOCK_CELL_LOAD_SQL = f"""
-WITH q AS ({stocks.DISTINCT_QUOTES_SQL}),
-k AS (SELECT stockticker || ',' || strftime(trade_date, '%Y-%m-%d') AS row_key, * FROM q)
-SELECT row_key, 'sd' AS family, qualifier, value FROM (
-  SELECT row_key, 'op' AS qualifier, CAST(openprice AS DOUBLE) AS value FROM k
-  UNION ALL SELECT row_key, 'hp', CAST(highprice AS DOUBLE) FROM k
-  UNION ALL SELECT row_key, 'lp', CAST(lowprice AS DOUBLE) FROM k
-  UNION ALL SELECT row_key, 'cp', CAST(closeprice AS DOUBLE) FROM k
-  UNION ALL SELECT row_key, 'v', CAST(volume AS DOUBLE) FROM k) c
-WHERE value IS NOT NULL
+WITH q AS (SELECT *, ROW_NUMBER() OVER () AS pos FROM stock_quotes),
+t AS (SELECT *, CASE WHEN regexp_matches(transactiondate, '^[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{4}}$')
+                     THEN CAST(try_strptime(transactiondate, '%d-%b-%Y') AS DATE) END AS trade_date FROM q),
+k AS (SELECT stockticker || ',' || strftime(trade_date, '%Y-%m-%d') AS row_key, * FROM t WHERE trade_date IS NOT NULL),
+c AS (SELECT row_key, pos, 'op' AS qualifier, CAST(openprice AS DOUBLE) AS value FROM k
+  UNION ALL SELECT row_key, pos, 'hp', CAST(highprice AS DOUBLE) FROM k
+  UNION ALL SELECT row_key, pos, 'lp', CAST(lowprice AS DOUBLE) FROM k
+  UNION ALL SELECT row_key, pos, 'cp', CAST(closeprice AS DOUBLE) FROM k
+  UNION ALL SELECT row_key, pos, 'v', CAST(volume AS DOUBLE) FROM k),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY row_key, qualifier ORDER BY pos DESC) AS rn FROM c
+      WHERE value IS NOT NULL)
+SELECT row_key, 'sd' AS family, qualifier, value FROM r WHERE rn = 1
 """
 
 
-def stored_order(df: DataFrame) -> DataFrame:
-    """Add ``__seq``, the row's place in stored order: file path, then row index within the file."""
-    return df.withColumn("__seq", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
-
-
 def stock_items(raw: DataFrame) -> DataFrame:
     """Quote items keyed by (ticker, trade date); a later put (in stored row order) replaces the
     whole item. Volume stays a whole number. ``raw`` is the stored quote table as read from files."""

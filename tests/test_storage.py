@@ -51,3 +51,28 @@ def test_folder_scan_reads_only_matching_folders(spark, data_dir):
     folders = {f.rsplit("/", 2)[-2] for f in df.inputFiles()}
     assert folders == {"trade_month=2013-01", "trade_month=2013-02", "trade_month=2013-03"}
     assert {r.source_month for r in df.select("source_month").distinct().collect()} == {"2013-01", "2013-02", "2013-03"}
+
+
+def test_compaction_writes_n_files_and_keeps_source(spark, data_dir):
+    from tessera.sources import files
+    src, dst = fresh_dir(spark, "small_files"), fresh_dir(spark, "compacted")
+    quotes = read_table(spark, data_dir, "stock_quotes")
+    quotes.repartition(40).write.parquet(src)
+    before = spark.read.parquet(src).inputFiles()
+    files.compact_files(spark, src, dst, 4)
+    assert len(spark.read.parquet(dst).inputFiles()) == 4
+    assert sorted(spark.read.parquet(src).inputFiles()) == sorted(before)
+    assert spark.read.parquet(dst).count() == quotes.count()
+
+
+def test_dropping_external_table_keeps_files(spark, data_dir):
+    from tessera.session import unique_name
+    from tessera.sources import files
+    from tessera.sources import warehouse as wh
+    location = fresh_dir(spark, "ext")
+    files.write_delimited(read_table(spark, data_dir, "stock_quotes"), location)
+    table = unique_name("ext_quotes")
+    wh.external_table(spark, table, storage.QUOTE_SCHEMA, location, "csv")
+    n = spark.table(table).count()
+    wh.drop_table(spark, table)
+    assert files.read_delimited(spark, location, storage.QUOTE_SCHEMA).count() == n
