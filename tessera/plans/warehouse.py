@@ -346,4 +346,4 @@ def revenue_refresh(spark: SparkSession, data_dir: str, url: str, table: str, ro
     load_order_lines_by_month(spark.table(f"{database}.shop_orders"), spark.table(f"{database}.order_lines"), staged)
     report = revenue_from_staged(read_staged_lines(spark, staged), spark.table(f"{database}.products"),
                                  spark.table(f"{database}.categories"), spark.table(f"{database}.departments"), year)
-    jdbc.write_table(report, url, table, mode="overwrite")
+    jdbc.publish_rows(report, url, table, replace=True)
