@@ -39,3 +39,15 @@ def read_rejected(spark: SparkSession, path: str, raw_cols: Sequence[str]) -> Da
     """The rejected rows, unchanged, of a split written by :func:`write_split`."""
     return (spark.read.parquet(path).filter(F.col("outcome") == BAD)
                  .select(*[F.col(f"raw_{c}").alias(c) for c in raw_cols]))
+
+
+def register_split(spark: SparkSession, path: str, parsed_table: str, rejected_table: str,
+                   cols: Sequence[str], raw_cols: Sequence[str]) -> None:
+    """Publish a split written by :func:`write_split` as two catalog views: the typed rows and the
+    rejected raw rows. Each view reads only its own partition of the dataset."""
+    good = ", ".join(f"`{c}`" for c in cols)
+    bad = ", ".join(f"`raw_{c}` AS `{c}`" for c in raw_cols)
+    spark.sql(f"CREATE OR REPLACE VIEW {parsed_table} AS SELECT {good} FROM parquet.`{path}` "
+              f"WHERE outcome = '{GOOD}'")
+    spark.sql(f"CREATE OR REPLACE VIEW {rejected_table} AS SELECT {bad} FROM parquet.`{path}` "
+              f"WHERE outcome = '{BAD}'")

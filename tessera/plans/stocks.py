@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import day_month_year
 from tessera.operators import ranking
 from tessera.operators.aggregate import mean_state, merge_mean_states
-from tessera.operators.quarantine import read_good, read_rejected, write_split
-from tessera.session import fresh_dir
+from tessera.operators.quarantine import read_good, read_rejected, register_split, write_split
+from tessera.session import fresh_dir, unique_name
 from tessera.tables import read_table
 
 RAW_COLUMNS = ["stockticker", "transactiondate", "openprice", "highprice", "lowprice", "closeprice", "volume"]
@@ -56,8 +56,11 @@ def rejected_quotes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_load_stock_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load quotes into a typed table and a reject table (two views over one written dataset)."""
     path = load_stock_quotes(read_table(spark, data_dir, "stock_quotes"), fresh_dir(spark, "stock_quotes"))
-    return stored_quotes(spark, path)
+    typed, rejects = unique_name("stock_quotes_typed"), unique_name("stock_quote_rejects")
+    register_split(spark, path, typed, rejects, TYPED_COLUMNS, RAW_COLUMNS)
+    return spark.table(typed)
 
 
 LOAD_STOCK_QUOTES_SQL = """

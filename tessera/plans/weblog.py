@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.weblog import with_access_fields
-from tessera.operators.quarantine import read_good, read_rejected, write_split
-from tessera.session import fresh_dir
+from tessera.operators.quarantine import read_good, read_rejected, register_split, write_split
+from tessera.session import fresh_dir, unique_name
 from tessera.tables import read_table
 
 REQUEST_COLUMNS = ["source", "ip", "request_time", "method", "path", "path_decoded", "status", "bytes", "agent"]
@@ -43,8 +43,11 @@ def rejected_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the log into a request table and a reject table (two views over one written dataset)."""
     path = parse_access_log(read_table(spark, data_dir, "access_log"), fresh_dir(spark, "access_log"))
-    return stored_requests(spark, path)
+    requests_table, rejects_table = unique_name("requests"), unique_name("request_rejects")
+    register_split(spark, path, requests_table, rejects_table, REQUEST_COLUMNS, RAW_COLUMNS)
+    return spark.table(requests_table)
 
 
 _LINE_RE = (r'^(\S+) - - \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] '
