@@ -1,0 +1 @@
+"""Reading and writing: files, catalog tables and JDBC databases."""
