@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.dates import ntz_literal
 from tessera.functions.text import hashtags, words
@@ -112,6 +113,80 @@ def long_window_word_counts(stream: DataFrame, size: str = "600 seconds", slide:
     return _window_columns(windows, "count", "count")
 
 
+def _sliding_window_state(size_s: int, slide_s: int):
+    """Per-word state function for :func:`long_window_word_counts_by_state`.
+
+    State: the word's counts per slide-sized pane that can still fall into an unemitted window,
+    and the first window start not yet emitted. Each call adds the new posts' panes, emits every
+    window whose end the watermark has passed (sums over panes via a cumulative sum), drops panes
+    no later window needs, and asks to be called again when the next window closes.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def update(key, batches, state):
+        word = key[0]
+        panes, emitted_from = {}, None
+        if state.exists:
+            starts, counts, emitted_from = state.get
+            panes = dict(zip(starts, counts))
+        if not state.hasTimedOut:
+            for pdf in batches:
+                pane_starts = (pdf["ts_s"].to_numpy() // slide_s) * slide_s
+                uniq, n = np.unique(pane_starts, return_counts=True)
+                for p, k in zip(uniq.tolist(), n.tolist()):
+                    panes[p] = panes.get(p, 0) + k
+        watermark = state.getCurrentWatermarkMs() // 1000
+        if panes:
+            ps = np.array(sorted(panes), dtype="int64")
+            cum = np.concatenate([[0], np.cumsum([panes[p] for p in ps])])
+            first = int(ps[0]) - size_s + slide_s
+            if emitted_from is not None:
+                first = max(first, emitted_from)
+            last = min(int(ps[-1]), watermark - size_s)
+            if last >= first:
+                window_starts = np.arange(first, last + 1, slide_s, dtype="int64")
+                total = (cum[np.searchsorted(ps, window_starts + size_s, side="left")]
+                         - cum[np.searchsorted(ps, window_starts, side="left")])
+                keep = total > 0
+                if keep.any():
+                    yield pd.DataFrame({"start_s": window_starts[keep], "word": word, "count": total[keep]})
+                emitted_from = last + slide_s
+            if emitted_from is not None:
+                panes = {p: c for p, c in panes.items() if p >= emitted_from}
+        if panes:
+            ordered = sorted(panes)
+            next_start = ordered[0] - size_s + slide_s
+            if emitted_from is not None:
+                next_start = max(next_start, emitted_from)
+            state.update((ordered, [panes[p] for p in ordered], emitted_from))
+            state.setTimeoutTimestamp((next_start + size_s) * 1000)
+        else:
+            state.remove()
+
+    return update
+
+
+def long_window_word_counts_by_state(stream: DataFrame, size_s: int = 600, slide_s: int = 2,
+                                     lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Word counts over long windows with a short slide, kept per word as pane counts in state.
+
+    The counterpart of adding new panes and subtracting expired ones: each word's state holds
+    only the panes an open window still needs, and closed windows are emitted once, vectorised.
+    A word's posts of one micro-batch go to one task, streamed in Arrow batches, so the work per
+    task is bounded by the micro-batch size, not by the stream.
+    """
+    posts = timed_posts(stream, "event_time", lateness)
+    # The watermarked column stays in the input: event-time timeouts need it.
+    tokens = posts.select("ts", F.unix_seconds("ts").alias("ts_s"), F.explode(words("text")).alias("word"))
+    counted = tokens.groupBy("word").applyInPandasWithState(
+        _sliding_window_state(size_s, slide_s), "start_s long, word string, count long",
+        "panes array<long>, counts array<long>, emitted_from long", "append", GroupStateTimeout.EventTimeTimeout)
+    return counted.select(F.timestamp_seconds("start_s").cast("timestamp_ntz").alias("window_start"),
+                          F.timestamp_seconds(F.col("start_s") + size_s).cast("timestamp_ntz").alias("window_end"),
+                          "word", "count")
+
+
 def running_word_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Total count per word since the start of the stream (update mode; keys never expire)."""
     posts = timed_posts(stream, "event_time", lateness)
