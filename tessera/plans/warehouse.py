@@ -53,6 +53,14 @@ def run_import_retail_tables(spark: SparkSession, data_dir: str, database: str =
     return import_tables(spark, sources, database, fresh_dir(spark, "retail_stage"))
 
 
+# Column counts of the six shop tables, in import order.
+SHOP_TABLE_COLUMNS = {"departments": 2, "categories": 3, "products": 6, "customers": 9, "shop_orders": 4,
+                      "order_lines": 6}
+IMPORT_RETAIL_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count, CAST({n} AS INTEGER) AS column_count FROM {name}"
+    for name, n in SHOP_TABLE_COLUMNS.items())
+
+
 def staged_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct lines of existing orders with the order's date and month."""
     dated = orders.select(F.col("order_id").alias("order_item_order_id"),

@@ -7,6 +7,7 @@ from tessera.tables import read_table
 from tests.oracle import assert_same, duck_rows
 
 CASES = [
+    ("import_retail_tables", warehouse.run_import_retail_tables, warehouse.IMPORT_RETAIL_TABLES_SQL),
     ("load_order_lines_by_month", warehouse.run_load_order_lines_by_month, warehouse.LOAD_ORDER_LINES_BY_MONTH_SQL),
     ("append_month_partition", warehouse.run_append_month_partition, warehouse.APPEND_MONTH_PARTITION_SQL),
     ("load_year_month_partitions", warehouse.run_load_year_month_partitions,
