@@ -48,3 +48,25 @@ def test_matches_sql(spark, data_dir, name, job, sql):
 def test_orders_sorted_order(spark, data_dir):
     assert_same(retail.run_orders_sorted(spark, data_dir), retail.ORDERS_SORTED_SQL + " ORDER BY position",
                 data_dir, ordered=True)
+
+
+def test_preview_orders_returns_unchanged_distinct_rows(spark, data_dir):
+    orders = spark.read.parquet(f"{data_dir}/shop_orders.parquet")
+    preview = retail.run_preview_orders(spark, data_dir, 5).collect()
+    assert len(preview) == 5 and len({r.order_id for r in preview}) == 5
+    assert orders.join(spark.createDataFrame(preview, orders.schema), orders.columns, "left_semi").count() == 5
+    assert retail.preview_orders(orders.limit(3), 5).count() == 3
+
+
+def test_category_price_lists_match_flattened_sql(spark, data_dir):
+    from pyspark.sql import functions as F
+    from tests.oracle import duck_rows
+    lists = retail.run_category_price_lists(spark, data_dir)
+    flat = lists.select("product_category_id", "product_count", F.posexplode("products").alias("pos", "p")).select(
+        "product_category_id", "product_count", "pos", "p.product_id").collect()
+    _, expected = duck_rows("""
+        SELECT product_category_id, COUNT(*) OVER (PARTITION BY product_category_id) AS product_count,
+               ROW_NUMBER() OVER (PARTITION BY product_category_id ORDER BY product_price NULLS LAST, product_id) - 1,
+               product_id
+        FROM products""", data_dir)
+    assert sorted(tuple(r) for r in flat) == sorted(expected)
