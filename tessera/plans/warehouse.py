@@ -35,7 +35,7 @@ ORDER_COLUMNS = ["order_id", "order_date", "order_customer_id", "order_status"]
 def import_tables(spark: SparkSession, sources: dict[str, DataFrame], database: str, root: str) -> DataFrame:
     """Store each source table under the same name in ``database`` (replacing earlier copies) and
     report what each stored table holds: name, row count and column count."""
-    wh.ensure_database(spark, database)
+    wh.ensure_database(spark, database, root)
     report = None
     for name, df in sources.items():
         target = f"{database}.{name}"
