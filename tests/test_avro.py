@@ -35,3 +35,11 @@ def test_orders_avro_by_month(data_dir):
     out = subprocess.run([sys.executable, "-c", SCRIPT, scratch, data_dir], cwd=repo, capture_output=True,
                          text=True, timeout=600)
     assert "AVRO OK" in out.stdout, out.stderr[-3000:]
+
+
+def test_avro_needs_hive_support(spark, data_dir):
+    import pytest
+
+    from tessera.plans import storage
+    with pytest.raises(RuntimeError, match="Hive support"):
+        storage.run_orders_avro_by_month(spark, data_dir)
