@@ -190,3 +190,21 @@ def test_versioned_publish_keeps_previous_version(spark):
     wh.publish_version(spark.createDataFrame([(2,)], "id int"), "versioned_ids", root)
     assert [r.id for r in spark.table("versioned_ids").collect()] == [2]
     assert [r.id for r in spark.read.parquet(first).collect()] == [1]
+
+
+def test_revenue_with_one_order_holding_a_third_of_lines(spark):
+    day = dt.datetime(2014, 3, 1)
+    orders = spark.createDataFrame([(i, day + dt.timedelta(days=i % 3), i, "COMPLETE") for i in range(1, 101)], ORDERS)
+    hot = [(i, 1, 5, 1, 1.25, 1.25) for i in range(1, 3001)]
+    rest = [(10000 + i, 2 + i % 99, 5, 1, 2.5, 2.5) for i in range(6000)]
+    lines = spark.createDataFrame(hot + rest + hot[:10], LINES).repartition(16)
+    got = {r.order_day: (r.revenue, r.order_count) for r in retail.daily_revenue(orders, lines).collect()}
+    expected = {}
+    for order_id in range(1, 101):
+        amount = Decimal("3750.00") if order_id == 1 else Decimal("2.5") * sum(
+            1 for i in range(6000) if 2 + i % 99 == order_id)
+        if amount:
+            d = (day + dt.timedelta(days=order_id % 3)).date()
+            rev, n = expected.get(d, (Decimal("0"), 0))
+            expected[d] = (rev + amount, n + 1)
+    assert got == expected
