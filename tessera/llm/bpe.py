@@ -61,6 +61,8 @@ def load_tokenizer(definition: str) -> Tokenizer:
     if (parts["model"]["type"], split.get("type"), split.get("use_regex"), split.get("add_prefix_space"),
             parts["normalizer"]) != ("BPE", "ByteLevel", True, False, None):
         raise ValueError("a byte-level BPE tokenizer without normalizer and prefix blank is needed")
+    # Spark already gives every core a task of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -94,6 +96,18 @@ class _Places(dict):
         return place
 
 
+def by_frequency(places: dict[str, int], numbers: list[np.ndarray]) -> tuple[list[str], list[np.ndarray]]:
+    """The words from the most to the least frequent, and ``numbers`` renumbered to match."""
+    counts = np.zeros(len(places), np.int64)
+    for own in numbers:
+        np.add.at(counts, own, 1)
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(places), np.uint32)
+    rank[order] = np.arange(len(places))
+    words = list(places)
+    return [words[i] for i in order], [rank[own] for own in numbers]
+
+
 def to_planes(numbers: np.ndarray) -> bytes:
     """Numbers below 2 ** 32, all first bytes together, then all second bytes and so on: packs well."""
     return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -114,31 +128,40 @@ def split_documents(docs: DataFrame, definition: str, id_col: str, text_col: str
     kind = rows.schema["id"].dataType.simpleString()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = word_splitter(load_tokenizer(definition))
+        splitter, names = word_splitter(load_tokenizer(definition)), ["chunk", "id", "text_key", "numbers", "words"]
         chunk, places, held = TaskContext.get().partitionId() << 24, _Places(), 0
 
-        def word_list() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([chunk]), pa.nulls(1, id_type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
-                 pa.array([list(places)], pa.list_(pa.string()))], ["chunk", "id", "text_key", "numbers", "words"])
+        owners: list[pa.RecordBatch] = []
+        numbers: list[np.ndarray] = []
+
+        def chunk_rows() -> Iterator[pa.RecordBatch]:
+            words, ranked = by_frequency(places, numbers)
+            at = 0
+            for part in owners:
+                packed = [to_planes(own) for own in ranked[at:at + len(part)]]
+                at += len(part)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([chunk] * len(part)), *part.columns, pa.array(packed, pa.binary()),
+                     pa.nulls(len(part), pa.list_(pa.string()))], names)
+            if words:
+                empty = [pa.nulls(1, column.type) for column in owners[0].columns]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([chunk]), *empty, pa.nulls(1, pa.binary()), pa.array([words], pa.list_(pa.string()))], names)
 
         for batch in batches:
-            id_type = batch.column("id").type
             for start in range(0, len(batch), 500):
-                part, packed = batch.slice(start, 500), []
+                part = batch.slice(start, 500)
                 for text in part.column("text"):
                     words = splitter(text.as_py())
-                    packed.append(to_planes(np.fromiter(map(places.__getitem__, words), np.int64, len(words))))
+                    numbers.append(np.fromiter(map(places.__getitem__, words), np.uint32, len(words)))
                     held += len(words)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk] * len(part)), part.column("id"), part.column("text_key"),
-                     pa.array(packed, pa.binary()), pa.nulls(len(part), pa.list_(pa.string()))],
-                    ["chunk", "id", "text_key", "numbers", "words"])
+                owners.append(part.select(["id", "text_key"]))
                 if held >= chunk_words:
-                    yield word_list()
+                    yield from chunk_rows()
                     chunk, places, held = chunk + 1, _Places(), 0
-        if places:
-            yield word_list()
+                    owners, numbers = [], []
+        if owners:
+            yield from chunk_rows()
 
     table = unique_name("split_documents")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -187,7 +210,9 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                      chunk_words: int = CHUNK_WORDS) -> DataFrame:
-    """The token ids of every row: ``id``, ``text_key`` and ``ids``.
+    """The token ids of every row: ``id``, ``text_key``, ``ids`` and ``ids_sha256``.
+
+    The digest covers the ids as 32-bit little-endian integers.
 
     Ids are those of the tokenizers library without special tokens around the text; the tokenizer's
     own special tokens count where they stand in the text. Null and empty texts have no ids, repeated
@@ -212,11 +237,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
             parts.append(gather(ids, starts[numbers], lengths[numbers]))
             sizes.append(len(parts[-1]))
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), np.concatenate([ids[:0], *parts]))
-        return pa.table({"id": documents.column("id"), "text_key": documents.column("text_key"), "ids": lists})
+        digests = pa.array([hashlib.sha256(own.astype("<u4")).hexdigest() for own in parts], pa.string())
+        return pa.table({"id": documents.column("id"), "text_key": documents.column("text_key"), "ids": lists,
+                         "ids_sha256": digests})
 
     kind = numbered.schema["id"].dataType.simpleString()
     return numbered.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
-        place_ids, f"id {kind}, text_key long, ids array<int>")
+        place_ids, f"id {kind}, text_key long, ids array<int>, ids_sha256 string")
 
 
 def byte_pieces(definition: str) -> list[bytes]:
@@ -234,37 +261,14 @@ def byte_pieces(definition: str) -> list[bytes]:
 def decode_documents(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add the decoded ``text`` to rows that have a column ``ids``.
 
-    The vocabulary has a fixed size, so every task joins its ids to the whole table of pieces. Bytes
-    that are not UTF-8 become replacement characters.
+    The vocabulary has a fixed size, so its table of pieces goes along with the query and every id is
+    joined to its piece in place. Bytes that are not UTF-8 become replacement characters, and ids
+    outside the vocabulary stand for nothing.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        pieces = byte_pieces(file.read())
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [b"".join(map(pieces.__getitem__, ids.values.to_numpy().tolist())).decode("utf-8", "replace")
-                     for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
-
-    fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in tokens.schema)
-    return tokens.mapInArrow(decode, f"{fields}, text string")
-
-
-def token_digests(tokens: DataFrame) -> DataFrame:
-    """``id``, ``n_tokens`` and SHA-256 digests of the ids (32-bit little-endian) and of the text."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [ids.values.to_numpy().astype("<u4") for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(list(map(len, ids)), pa.int64()),
-                 pa.array([hashlib.sha256(own.tobytes()).hexdigest() for own in ids], pa.string()),
-                 pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in batch.column("text")], pa.string())],
-                ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    kind = tokens.schema["id"].dataType.simpleString()
-    return tokens.select("id", "ids", "text").mapInArrow(
-        digest, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        pieces = F.split(F.lit(",".join(piece.hex() for piece in byte_pieces(file.read()))), ",")
+    joined = F.array_join(F.transform("ids", lambda number: F.get(pieces, number)), "")
+    return tokens.withColumn("text", F.make_valid_utf8(F.unhex(joined).cast("string")))
 
 
 def default_tokenizer() -> str:
@@ -276,4 +280,6 @@ def run_tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and report its length in tokens and both digests."""
     path = default_tokenizer()
     encoded = encode_documents(read_table(spark, data_dir, "documents"), path)
-    return token_digests(decode_documents(encoded, path)).withColumnRenamed("id", "doc_id")
+    return decode_documents(encoded, path).select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), "ids_sha256",
+        F.sha2("text", 256).alias("decoded_sha256"))
