@@ -79,7 +79,8 @@ def differing_texts(texts: DataFrame, index: DataFrame) -> DataFrame:
     copies within a task collapse before the shuffle.
     """
     repeated = index.filter("copies > 1").select("key").distinct()
-    distinct = (texts.join(repeated, "key", "left_semi").groupBy("key", "text").agg(F.count(F.lit(1)).alias("n"))
+    # An inner join stays above the grouping; a semi join would be moved below it.
+    distinct = (texts.select("key", "text").distinct().join(repeated, "key")
                 .select("key", F.sha2("text", 256).alias("digest")))
     return distinct.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
 
