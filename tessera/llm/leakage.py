@@ -14,6 +14,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tessera.llm.documents import stored, text_key, whole_text
 from tessera.tables import read_table
@@ -125,6 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
                        whole_text(F.col(text_col)).alias("text"))
     kind, item_kind = rows.schema["id"].dataType.simpleString(), benchmark.schema[item_col].dataType
+    item_type = to_arrow_type(item_kind)
     schema = f"id {kind}, text_key long, item_id {item_kind.simpleString()}, edits int"
 
     def search(items: list[tuple]) -> DataFrame:
@@ -137,7 +139,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                     at, names, edits = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("id").take(pa.array(at)), batch.column("text_key").take(pa.array(at)),
-                         pa.array(names), pa.array(edits, pa.int32())], ["id", "text_key", "item_id", "edits"])
+                         pa.array(names, item_type), pa.array(edits, pa.int32())], ["id", "text_key", "item_id", "edits"])
         return rows.mapInArrow(scan, schema)
 
     found = [stored(search(block), "leaks") for block in item_blocks(benchmark, item_col, item_text_col, block_chars)]
