@@ -86,13 +86,13 @@ def leaks_in(text: str, items: list[tuple], automaton: ahocorasick.Automaton, er
     for number, starts in windows.items():
         item = items[number][1]
         budget = error_budget(item, error_rate)
-        covered = -1
+        covered = -len(item) - 1
         for start in sorted(starts):
             # Hits of neighbouring pieces point to the same place; one comparison covers them.
             if start <= covered:
                 continue
             covered = start + budget
-            edits = closest_match(item, text[max(0, start - budget):start + len(item) + 2 * budget], budget)
+            edits = closest_match(item, text[max(0, start - budget):start + len(item) + 3 * budget], budget)
             if edits is not None and edits < best.get(number, budget + 1):
                 best[number] = edits
             if edits == 0:
