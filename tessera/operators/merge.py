@@ -7,6 +7,7 @@ which a caller writes to a new location (see ``tessera.sources.warehouse``).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +17,17 @@ def merge_delta(base: DataFrame, delta: DataFrame, keys: Sequence[str], order_co
     """One row per key: the delta row with the largest ``order_col`` wins over all others,
     a delta row always beats the base row, and keys only in the base keep their base row.
 
-    Runs as one aggregation over the union: per key, ``max_by`` over a (source rank, order)
-    struct, so no key's rows are ever collected into a list. The base rows get a null
-    ``order_col``.
+    The delta is first reduced to its newest row per key. The base only drops those keys, so a small
+    delta is broadcast and the base is not shuffled. Base rows get a null ``order_col``.
     """
-    cols = [c for c in base.columns]
-    tagged_base = base.select(*cols, F.lit(None).cast(delta.schema[order_col].dataType).alias(order_col),
-                              F.lit(0).alias("__source"))
-    tagged_delta = delta.select(*cols, order_col, F.lit(1).alias("__source"))
-    both = tagged_base.unionByName(tagged_delta)
-    value_cols = [c for c in both.columns if c not in keys and c != "__source"]
-    priority = F.struct(F.col("__source"), F.col(order_col))
-    winner = F.max_by(F.struct(*value_cols), priority).alias("__row")
-    return both.groupBy(*keys).agg(winner).select(*keys, "__row.*")
+    cols = list(base.columns)
+    values = [c for c in [*cols, order_col] if c not in keys]
+    newest = F.max_by(F.struct(*values), F.struct(order_col)).alias("__row")
+    changed = delta.select(*cols, order_col).groupBy(*keys).agg(newest).select(*keys, "__row.*")
+    names = changed.select(*[F.col(k).alias(f"__{k}") for k in keys])
+    same = reduce(Column.__and__, [base[k].eqNullSafe(names[f"__{k}"]) for k in keys])
+    kept = base.join(names, same, "left_anti")
+    return kept.withColumn(order_col, F.lit(None).cast(delta.schema[order_col].dataType)).unionByName(changed)
 
 
 def update_rows(df: DataFrame, where: Column, assignments: Mapping[str, Column]) -> DataFrame:

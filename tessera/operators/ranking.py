@@ -45,10 +45,10 @@ def dense_top_n_per_group(df: DataFrame, keys: Sequence[str], value: str, n: int
 
 def group_max_rows(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Every row equal to its group's maximum non-null value; ties kept, all-null groups dropped."""
-    w = Window.partitionBy(*keys)
-    return (df.withColumn("__group_max", F.max(value).over(w))
-              .filter(F.col(value) == F.col("__group_max"))
-              .drop("__group_max"))
+    # A rank is limited in every task before the shuffle; a maximum would ship whole groups.
+    w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
+    return (df.filter(F.col(value).isNotNull()).withColumn("__rank", F.rank().over(w))
+              .filter("__rank = 1").drop("__rank"))
 
 
 def join_to_group_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -57,7 +57,7 @@ def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
 def present(col: str | Column) -> Column:
     """True when the value is non-null and, trimmed of white space, non-empty."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNotNull() & (F.trim(c) != "")
+    return c.isNotNull() & c.rlike(r"\S")
 
 
 def filter_present(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -110,17 +110,6 @@ def rows_to_json(df: DataFrame, cols: Sequence[str] | None = None, name: str = "
     return df.select(F.to_json(F.struct(*(cols or df.columns))).alias(name))
 
 
-def broadcast_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
-    """Join with ``small`` replicated to every task, after checking that it really is small.
-
-    The row count of ``small`` is measured first (one aggregate); above ``max_rows`` the join is
-    left to the planner (sort-merge, or a broadcast chosen by adaptive execution at run time).
-    """
-    rows = small.agg(F.count(F.lit(1))).first()[0]
-    side = F.broadcast(small) if rows <= max_rows else small
-    return big.join(side, on, how)
-
-
 def string_columns(df: DataFrame, col: str, sep: str = " ") -> DataFrame:
     """Common text derivations of ``col``: first token, split once, a prefix, trimmed, lower-cased,
     and with separators replaced."""

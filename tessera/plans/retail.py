@@ -55,10 +55,10 @@ def lines_of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each distinct line whose order exists, with the columns of ``orders`` (keyed
     ``order_item_order_id``).
 
-    The join comes first and the repeats are removed after it: the join already clusters the
-    rows by order id, so removing repeats needs no second shuffle of the lines.
+    Repeats are removed before the join, so that nothing above the join needs an order's lines
+    together and an order with very many lines can be split over several tasks.
     """
-    return lines.join(orders, "order_item_order_id").dropDuplicates(["order_item_order_id", "order_item_id"])
+    return lines.dropDuplicates(["order_item_order_id", "order_item_id"]).join(orders, "order_item_order_id")
 
 
 def order_days(orders: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_text(df: DataFrame, path: str, col: str = "value") -> None:
@@ -55,9 +55,11 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str | No
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Files with a header row; column types are inferred, quoted fields honoured."""
-    return (spark.read.option("sep", sep).option("header", True).option("inferSchema", True)
-            .option("multiLine", True).csv(path))
+    """Files with a header row; column types are inferred, quoted fields honoured. Such files cannot
+    tell missing text from empty text, so both come back as empty."""
+    df = (spark.read.option("sep", sep).option("header", True).option("inferSchema", True)
+          .option("multiLine", True).csv(path))
+    return df.fillna("", subset=[name for name, kind in df.dtypes if kind == "string"])
 
 
 def write_json(df: DataFrame, path: str) -> None:
@@ -76,16 +78,16 @@ def read_json_inferred(spark: SparkSession, path: str, expected: Sequence[str] =
 
 
 def write_sequence(df: DataFrame, path: str, key: str, value: str) -> None:
-    """Key/value sequence files (long keys, text values). The value text is built in the JVM
-    before rows cross to Python for the Hadoop writer."""
-    pairs = df.select(F.col(key).cast("long"), F.col(value).cast("string")).rdd.map(lambda r: (r[0], r[1]))
+    """Key/value sequence files. Keys are stored as text: the writer would give small and large
+    numbers different types, and one file holds only one."""
+    pairs = df.select(F.col(key).cast("long").cast("string"), F.col(value).cast("string")).rdd.map(tuple)
     pairs.saveAsSequenceFile(path)
 
 
 def read_sequence(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
-    schema = StructType([StructField(key, LongType()), StructField(value, StringType())])
-    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
-    return spark.createDataFrame(rdd, schema)
+    schema = StructType([StructField(key, StringType()), StructField(value, StringType())])
+    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text")
+    return spark.createDataFrame(rdd, schema).withColumn(key, F.col(key).cast("long"))
 
 
 def write_columnar(df: DataFrame, path: str, fmt: str = "orc", codec: str | None = None) -> None:

@@ -143,7 +143,8 @@ def _sliding_window_state(size_s: int, slide_s: int):
             first = int(ps[0]) - size_s + slide_s
             if emitted_from is not None:
                 first = max(first, emitted_from)
-            last = min(int(ps[-1]), watermark - size_s)
+            # Windows start on the slide's grid, wherever the watermark stands.
+            last = min(int(ps[-1]), watermark - size_s) // slide_s * slide_s
             if last >= first:
                 window_starts = np.arange(first, last + 1, slide_s, dtype="int64")
                 total = (cum[np.searchsorted(ps, window_starts + size_s, side="left")]

@@ -49,15 +49,6 @@ def test_partition_function_matches_join(spark, data_dir):
     assert sorted(by_function.collect(), key=_key) == sorted(by_join.collect(), key=_key)
 
 
-def test_broadcast_join_checks_size(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
-    joined = relational.broadcast_join(big, small, "k")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    assert joined.count() == 10
-    assert relational.broadcast_join(big, small, "k", max_rows=5).count() == 10
-
-
 def test_column_helpers(spark):
     df = spark.createDataFrame([(" Ab cd ", 17)], "s string, n int")
     s = relational.string_columns(df, "s").first()
