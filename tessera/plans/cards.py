@@ -38,12 +38,11 @@ def card_row_count(records: DataFrame) -> DataFrame:
 def distribute_by_pip(records: DataFrame, path: str) -> None:
     """Store the deck one folder per pip (``pip=VALUE``); data files hold color and suit only.
 
-    Rows are range-partitioned on (pip, suit, color), so a pip that holds a large share of the
-    deck is written by several tasks instead of one.
+    Rows are gathered by pip, and a pip larger than the advisory partition size is written by
+    several tasks, so the number of tasks grows with the deck.
     """
     deck = cards(records).select("color", "suit", "pip")
-    (deck.repartitionByRange("pip", "suit", "color").write.mode("errorifexists")
-     .partitionBy("pip").parquet(path))
+    deck.hint("rebalance", F.col("pip")).write.mode("errorifexists").partitionBy("pip").parquet(path)
 
 
 def read_distributed(spark: SparkSession, path: str) -> DataFrame:
@@ -60,9 +59,9 @@ def pruned_suit_count(spark: SparkSession, path: str, pip: str = "K", color: str
 
 def replicated_deck_by_suit(records: DataFrame, copies: int, path: str) -> None:
     """Store ``copies`` copies of the deck partitioned by suit (a bulk-load workload): each copy is
-    generated inside the reading tasks and rows are range-partitioned on (suit, copy) for the write."""
+    generated inside the reading tasks, and large suits are written by several tasks."""
     deck = replicate_rows(cards(records).select("color", "suit", "pip"), copies)
-    deck.repartitionByRange("suit", "copy").write.mode("errorifexists").partitionBy("suit").parquet(path)
+    deck.hint("rebalance", F.col("suit")).write.mode("errorifexists").partitionBy("suit").parquet(path)
 
 
 def replicated_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,8 @@ from tessera.tables import read_table
 
 def distinct_posts(feed: DataFrame) -> DataFrame:
     """Each post once: replayed deliveries are exact copies sharing a line id."""
-    return feed.dropDuplicates(["line_id"])
+    # Both columns are hashed; dropping repeats by id alone would sort the texts twice.
+    return feed.select("line_id", "text").distinct()
 
 
 def word_count(feed: DataFrame) -> DataFrame:

@@ -298,8 +298,11 @@ def monthly_volume_states(raw: DataFrame) -> DataFrame:
 
 
 def store_volume_states(states: DataFrame, path: str) -> None:
-    """Store states one folder per batch; writing a batch again replaces only that batch."""
-    (states.repartition("batch").write.mode("overwrite")
+    """Store states one folder per batch; writing a batch again replaces only that batch.
+
+    A large batch is written by several tasks.
+    """
+    (states.hint("rebalance", F.col("batch")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 

@@ -72,7 +72,7 @@ def staged_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def load_order_lines_by_month(orders: DataFrame, lines: DataFrame, path: str) -> None:
     """Stage lines partitioned by ``order_month``, replacing only the months present in the input."""
-    wh.write_partitioned(staged_lines(orders, lines), path, ["order_month"], spread="order_item_id")
+    wh.write_partitioned(staged_lines(orders, lines), path, ["order_month"])
 
 
 def read_staged_lines(spark: SparkSession, path: str) -> DataFrame:

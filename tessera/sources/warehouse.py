@@ -46,16 +46,13 @@ def clone_empty(spark: SparkSession, source: str, name: str, path: str) -> None:
     save_table(spark.table(source).limit(0), name, path)
 
 
-def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], spread: str | None = None,
-                      mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite") -> None:
     """Route rows to ``col=value`` folders, replacing only the partitions present in ``df``.
 
-    With ``spread`` (a high-cardinality column) rows are range-partitioned on the partition
-    columns plus that column: each task writes a contiguous, bounded slice, so a large partition
-    is split over several tasks and small ones share a task.
+    Rows are gathered by partition. Adaptive execution lets several tasks write a partition larger
+    than the advisory size, and one task write several small ones; nothing is sampled beforehand.
     """
-    laid_out = df.repartitionByRange(*cols, spread) if spread else df.repartition(*cols)
-    (laid_out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *[F.col(c) for c in cols]).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 
 

@@ -174,6 +174,20 @@ def test_partition_overwrite_keeps_other_months(spark):
     assert got == [(1, "2014-01"), (3, "2014-02")]
 
 
+def test_large_partition_is_written_by_several_tasks(spark):
+    path, advisory = fresh_dir(spark, "one_month"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    rows = spark.range(0, 200_000, 1, 16).select("id", F.lit("2014-01").alias("m"))
+    spark.conf.set(advisory, "64k")
+    try:
+        wh.write_partitioned(rows, path, ["m"])
+    finally:
+        spark.conf.set(advisory, before)
+    stored = spark.read.parquet(path)
+    assert stored.select(F.input_file_name()).distinct().count() > 4
+    assert stored.agg(F.count("id"), F.sum("id")).first() == (200_000, 199_999 * 100_000)
+
+
 def test_malformed_product_line_is_rejected(spark):
     # Made-up product lines: one with an unquoted comma in the name, one with a bad price.
     lines = spark.createDataFrame([("1,2,Plain,,9.99,img",), ("2,2,Comma, Inc,,9.99,img",), ("3,2,Bad,,abc,img",),
