@@ -75,14 +75,13 @@ def build_index(digests: DataFrame, bucket_rows: int = 65_536, max_depth: int =
 def differing_texts(texts: DataFrame, index: DataFrame) -> DataFrame:
     """Repeated entries whose texts are not all the same bytes.
 
-    ``texts`` has columns ``key`` and ``text``. Grouping by the text itself compares the bytes, and
-    copies within a task collapse before the shuffle.
+    ``texts`` has columns ``key`` and ``text``. Grouping by the text itself compares the bytes. It
+    does not reuse the join's partitioning by key, so a large group of copies can be split in the
+    join and collapses before it is shuffled again.
     """
     repeated = index.filter("copies > 1").select("key").distinct()
-    # An inner join stays above the grouping; a semi join would be moved below it.
-    distinct = (texts.select("key", "text").distinct().join(repeated, "key")
-                .select("key", F.sha2("text", 256).alias("digest")))
-    return distinct.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    distinct = texts.join(repeated, "key", "left_semi").select("text").distinct()
+    return distinct.groupBy(F.sha2("text", 256).alias("digest")).agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
 
 
 def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
