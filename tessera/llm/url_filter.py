@@ -1,9 +1,9 @@
 """Allowing or blocking web pages by url rules and, where no rule fits, by the host's links.
 
-A host is a trusted seed if rules allow over half of its pages, and a blocked seed if rules block
-over half of them. Personalised PageRank carries trust forward along the links between hosts. Distrust runs
-against the links: a host that links to blocked hosts earns part of their distrust. A host whose
-share of distrust passes a threshold is blocked.
+Every page that a rule allows gives its host trust, and every page that a rule blocks gives it
+distrust. Personalised PageRank carries trust forward along the links between hosts. Distrust runs
+against the links: a host that links to hosts with blocked pages earns part of their distrust. A
+host whose share of distrust passes a threshold is blocked.
 """
 
 from __future__ import annotations
@@ -64,26 +64,24 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 12) -> DataFrame:
-    """Personalised PageRank: ``host`` and ``score``, the scores adding up to one.
+    """Personalised PageRank: ``host`` and ``score``, in the unit of the seeds' weights.
 
     ``edges`` has columns ``source``, ``target`` and ``links``; ``seeds`` has ``host`` and
-    ``weight``. What hosts without links hold goes back to the seeds. Without seeds the result is
-    empty.
+    ``weight``. A host's score is its own weight and what its sources pass on. Scores are not scaled
+    to a common sum, so that those from different seeds can be compared.
     """
-    total = seeds.agg(F.sum("weight")).first()[0]
-    start = seeds.select("host", (F.col("weight") / F.lit(total or 1)).alias("score"))
-    outgoing = edges.groupBy("source").agg(F.sum("links").alias("all_links"))
-    shares = edges.join(outgoing, "source").select("source", "target", (F.col("links") / F.col("all_links")).alias("share"))
-    if not total or shares.isEmpty():
+    start = seeds.select("host", F.col("weight").cast("double").alias("score"))
+    if edges.isEmpty():
         return start
-    shares, scores = stored(shares, "link-shares"), start
+    outgoing = edges.groupBy("source").agg(F.sum("links").alias("all_links"))
+    shares = stored(edges.join(outgoing, "source")
+                    .select("source", "target", (F.col("links") / F.col("all_links")).alias("share")), "link-shares")
+    start = stored(start, "seed-scores")
+    scores = start
     for _ in range(rounds):
         moved = (scores.join(shares, scores["host"] == shares["source"])
-                 .groupBy(F.col("target").alias("host")).agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score")))
-        moved = stored(moved, "moved-scores")
-        left = 1 - (moved.agg(F.sum("score")).first()[0] or 0)
-        scores = stored(moved.unionByName(start.withColumn("score", F.col("score") * left))
-                        .groupBy("host").agg(F.sum("score").alias("score")), "host-scores")
+                 .select(F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score")))
+        scores = stored(moved.unionByName(start).groupBy("host").agg(F.sum("score").alias("score")), "host-scores")
     return scores
 
 
@@ -92,7 +90,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     """Judge every row: ``id``, ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``.
 
     Without a rule, a host is blocked if distrust makes up more than ``max_distrust`` of its trust
-    and distrust together; hosts that links tell nothing about are allowed. Null urls and urls
+    and distrust together; hosts that neither rules nor links tell anything about are allowed. Null urls and urls
     without ``://`` have an empty host and path and are allowed. Repeated rows are each judged, and
     an empty table gives an empty result.
     """
@@ -103,9 +101,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     edges = stored(host_links(located), "host-links")
 
     def seeds(verdict: str) -> DataFrame:
-        ruled = F.count(F.when(F.col("rule_verdict") == verdict, 1))
-        return (matched.groupBy("host").agg(ruled.alias("weight"), F.count(F.lit(1)).alias("pages"))
-                .filter("weight > pages / 2 and host <> ''").select("host", "weight"))
+        return (matched.filter((F.col("rule_verdict") == verdict) & (F.col("host") != ""))
+                .groupBy("host").agg(F.count(F.lit(1)).alias("weight")))
 
     trust = propagate(edges, seeds("allow")).withColumnRenamed("score", "trust")
     against = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")

@@ -238,3 +238,16 @@ def test_url_rules_and_propagation(spark):
         4: ("fine.net", "/", None, "allow"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow"),
         7: ("example.org", "/en/12", "example.org/en/1", "block"), 8: ("good.org", "", None, "allow")}
     assert url_filter.judge_urls(pages.limit(0), url_filter.PAGE_RULES).count() == 0
+
+
+def test_few_blocked_pages_among_many_spread_distrust(spark):
+    link = "<a href='//{}/'>x</a>"
+    rows = [(i, f"http://mixed.com/de/{i}", "") for i in range(2)] + [(10 + i, f"http://mixed.com/en/{i}", "") for i in range(8)]
+    rows += [(20, "http://farm.net/", link.format("mixed.com")), (21, "http://fair.com/de/1", ""), (22, "http://fair.com/en/1", "")]
+    rows += [(30 + i, f"http://fair.com/fr/{i}", "") for i in range(2)]
+    # Many allowed pages elsewhere don't make an allowed page of this host count for less.
+    rows += [(40 + i, f"http://good.org/{i}", "") for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["id"]: r["verdict"] for r in url_filter.judge_urls(pages, url_filter.PAGE_RULES).collect()}
+    assert {found[10 + i] for i in range(8)} == {"block"} and found[20] == "block"
+    assert found[21] == "block" and found[22] == "allow"
