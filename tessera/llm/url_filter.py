@@ -63,12 +63,14 @@ def host_links(pages: DataFrame) -> DataFrame:
             .filter("source <> target and source <> ''").groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 12) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Personalised PageRank: ``host`` and ``score``, in the unit of the seeds' weights.
 
     ``edges`` has columns ``source``, ``target`` and ``links``; ``seeds`` has ``host`` and
     ``weight``. A host's score is its own weight and what its sources pass on. Scores are not scaled
-    to a common sum, so that those from different seeds can be compared.
+    to a common sum, so that those from different seeds can be compared. They only grow from round to
+    round. The rounds end when no score grew by more than ``tolerance`` of itself; a host just reached
+    grew from nothing, so chains of links are followed to their end.
     """
     start = seeds.select("host", F.col("weight").cast("double").alias("score"))
     if edges.isEmpty():
@@ -77,11 +79,15 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds:
     shares = stored(edges.join(outgoing, "source")
                     .select("source", "target", (F.col("links") / F.col("all_links")).alias("share")), "link-shares")
     start = stored(start, "seed-scores")
-    scores = start
-    for _ in range(rounds):
+    scores, growing = start, True
+    while growing:
         moved = (scores.join(shares, scores["host"] == shares["source"])
                  .select(F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score")))
-        scores = stored(moved.unionByName(start).groupBy("host").agg(F.sum("score").alias("score")), "host-scores")
+        rows = (moved.unionByName(start).withColumn("before", F.lit(0.0))
+                .unionByName(scores.select("host", F.lit(0.0).alias("score"), F.col("score").alias("before"))))
+        grown = stored(rows.groupBy("host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")), "host-scores")
+        growing = not grown.filter(F.col("score") - F.col("before") > tolerance * F.col("score")).isEmpty()
+        scores = grown.drop("before")
     return scores
 
 

@@ -251,3 +251,20 @@ def test_few_blocked_pages_among_many_spread_distrust(spark):
     found = {r["id"]: r["verdict"] for r in url_filter.judge_urls(pages, url_filter.PAGE_RULES).collect()}
     assert {found[10 + i] for i in range(8)} == {"block"} and found[20] == "block"
     assert found[21] == "block" and found[22] == "allow"
+
+
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    rows = [(0, "http://h0.com/de/", "")] + [(i, f"http://h{i}.com/", f"<a href='//h{i - 1}.com/'>x</a>") for i in range(1, 17)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["verdict"] for r in url_filter.judge_urls(pages, url_filter.PAGE_RULES).collect()} == {"block"}
+
+
+def test_link_scores_match_the_solved_equations(spark):
+    links = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("c", "b", 2), ("c", "d", 2)]
+    scores = url_filter.propagate(spark.createDataFrame(links, "source string, target string, links long"),
+                                  spark.createDataFrame([("a", 4), ("d", 1)], "host string, weight long"))
+    moves = np.zeros((4, 4))
+    for source, target, count in links:
+        moves["abcd".index(target), "abcd".index(source)] = count / sum(n for s, _, n in links if s == source)
+    expected = np.linalg.solve(np.eye(4) - 0.85 * moves, [4, 0, 0, 1])
+    assert np.allclose([score for _, score in sorted(map(tuple, scores.collect()))], expected, rtol=1e-3)
