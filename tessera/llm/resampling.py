@@ -1,8 +1,8 @@
 """Choosing documents that resemble good text by importance resampling.
 
-Two generative models count hashed n-grams (single tokens and the starts of words): one over
-labelled good documents (the target), one over the whole corpus (the raw text). The importance
-weight of a document is the ratio of its likelihoods under the two. Documents are then sampled without replacement in proportion to their
+Two generative models count the documents that hold each hashed n-gram (single tokens and the starts
+of words): one over labelled good documents (the target), one over the whole corpus (the raw text).
+The importance weight of a document is the ratio of its likelihoods under the two. Documents are then sampled without replacement in proportion to their
 weights: Gumbel noise is added to each log weight, and the k largest sums stay.
 """
 
@@ -29,11 +29,12 @@ REPEAT = "\n"
 START = 4
 #: Each model keeps its counts twice, under two hash functions, in so many buckets each.
 BUCKETS = 1 << 18
-#: At most so many labelled good documents make up the target model.
-TARGET_DOCUMENTS = 20_000
-#: A bucket tells something only if one model has this many times the other's probability, and the
-#: counts differ by this many standard deviations.
-LEAST_RATIO, LEAST_DEVIATIONS = 2.0, 3.0
+#: Log ratios well below this one count for little: the slight tilt of common words would outweigh
+#: rare but telling ones in long documents.
+SLIGHT_RATIO = 0.7
+#: Differences of so many standard deviations count half: of good documents from all labelled ones,
+#: and of labelled documents from the corpus. The second are often mere copies of unlabelled texts.
+GOOD_DEVIATIONS, LABELLED_DEVIATIONS = 1.0, 10.0
 
 
 def token_counts(text: str) -> Counter:
@@ -55,42 +56,60 @@ def ngram_buckets(token: str) -> list[tuple[int, int]]:
 
 
 def count_ngrams(texts: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in the column ``text``: first hash function, then the second.
+    """How many documents hold each bucket's tokens: in all, among the labelled, among the good ones.
 
-    Tasks add up their own texts first. 2 * ``BUCKETS`` numbers reach the driver at any input size.
+    ``texts`` has columns ``text`` and ``level`` (0 without a label, 1 labelled, 2 good). Each of the
+    three rows has the buckets of the first hash function, those of the second, and the number of
+    documents. A token counts once per document, since its repeats there are no further evidence.
+    Tasks add up their own texts first. The numbers that reach the driver are as many at any input size.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(2 * BUCKETS, np.int64)
+        totals = np.zeros((3, 2 * BUCKETS + 1), np.int64)
         for batch in batches:
-            tokens: Counter = Counter()
-            for text in batch.column("text"):
-                tokens.update(token_counts(text.as_py()))
-            for token, n in tokens.items():
-                for pair in ngram_buckets(token):
-                    for bucket in pair:
-                        totals[bucket] += n
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["bucket", "n"])
-
-    rows = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    found, counts = rows.toPandas(), np.zeros(2 * BUCKETS, np.int64)
-    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+            tokens: list[Counter] = [Counter(), Counter(), Counter()]
+            for text, level in zip(batch.column("text"), batch.column("level").to_pylist(), strict=True):
+                tokens[level].update(token_counts(text.as_py()).keys())
+                totals[level, -1] += 1
+            for own, found in zip(totals, tokens, strict=True):
+                for token, n in found.items():
+                    for pair in ngram_buckets(token):
+                        for bucket in pair:
+                            own[bucket] += n
+        totals = totals[::-1].cumsum(axis=0)[::-1]
+        seen = np.flatnonzero(totals[0])
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in (seen, *totals[:, seen])],
+                                         ["bucket", "every", "labelled", "good"])
+
+    kinds = ["every", "labelled", "good"]
+    rows = (texts.select("text", "level").mapInArrow(count, "bucket long, every long, labelled long, good long")
+            .groupBy("bucket").agg(*[F.sum(kind).alias(kind) for kind in kinds]))
+    found, counts = rows.toPandas(), np.zeros((3, 2 * BUCKETS + 1), np.int64)
+    counts[:, found["bucket"].to_numpy()] = found[kinds].to_numpy().T
     return counts
 
 
-def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
-    """Log of each bucket's probability in the target over that in the raw text.
+def shrunk_ratios(part: np.ndarray, whole: np.ndarray, deviations: float) -> np.ndarray:
+    """Log of each bucket's share of the documents in ``part`` over that in ``whole``.
 
-    One occurrence is added on both sides, so rare n-grams say little. Buckets that tell nothing by
-    ``LEAST_RATIO`` and ``LEAST_DEVIATIONS`` count as equal; otherwise the slight tilt of common
-    words would outweigh rare but telling ones in long documents.
+    One document is added on both sides. Slight ratios, and differences of few standard deviations,
+    shrink smoothly towards zero.
     """
-    expected = raw * (target.sum() / max(1, raw.sum()))
-    ratios = np.log((target + 1) / (expected + 1))
-    telling = ((np.abs(ratios) >= np.log(LEAST_RATIO))
-               & (np.abs(target - expected) > LEAST_DEVIATIONS * np.sqrt(expected + 1)))
-    return np.where(telling, ratios, 0.0)
+    expected = whole[:-1] * (part[-1] / max(1, whole[-1]))
+    ratios = np.log((part[:-1] + 1) / (expected + 1))
+    apart = ((part[:-1] - expected) ** 2 / (expected + 1)) ** 2
+    return ratios * ratios**2 / (ratios**2 + SLIGHT_RATIO**2) * apart / (apart + deviations**4)
+
+
+def log_ratios(counts: np.ndarray) -> np.ndarray:
+    """Log of each bucket's probability in good documents over that in the whole corpus.
+
+    It is the sum of two ratios, good to labelled and labelled to all documents. A rare word that only
+    unlabelled documents hold thus hardly speaks against them, and one that only labelled bad
+    documents hold does.
+    """
+    every, labelled, good = counts
+    return shrunk_ratios(good, labelled, GOOD_DEVIATIONS) + shrunk_ratios(labelled, every, LABELLED_DEVIATIONS)
 
 
 class TokenWeights(dict):
@@ -141,24 +160,23 @@ def gumbel_top(weighted: DataFrame, count: int, seed: int = 11) -> DataFrame:
 
 
 def resample_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       target_documents: int = TARGET_DOCUMENTS, seed: int = 11) -> DataFrame:
+                       seed: int = 11) -> DataFrame:
     """The documents that stay: ``id``, ``text_key``, ``log_weight`` and ``sample_key``.
 
     ``labels`` has ``id_col``, ``quality`` and ``toxic``. Good documents have quality 1 and are not
     toxic; a null label counts as bad. As many documents stay as the share of good ones among the
-    labelled. The raw model counts every document, the target model at most ``target_documents``
-    good ones. Null and empty texts have the weight one. Without good labels nothing can be judged
+    labelled. The raw model counts every document, the target model every good one. Null and empty texts have the weight one. Without good labels nothing can be judged
     and every document stays. Repeated rows are each weighed.
     """
     good = (F.coalesce("quality", F.lit(0)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0) & F.col("quality").isNotNull()
     judged = labels.agg(F.count(F.lit(1)).alias("all"), F.count(F.when(good, 1)).alias("good")).first()
-    chosen = labels.filter(good).select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id")).limit(target_documents)
+    levels = labels.groupBy(F.col(id_col).alias("id")).agg(F.max(F.when(good, 2).otherwise(1)).alias("level"))
     texts = docs.select(F.col(id_col).alias("id"), whole_text(F.col(text_col)).alias("text"))
-    # The ids of the target documents are few by the limit above.
-    target = count_ngrams(texts.join(F.broadcast(chosen), "id", "left_semi"))
-    ratios = log_ratios(target, count_ngrams(texts)) if target.any() else np.zeros(2 * BUCKETS)
+    counts = count_ngrams(texts.join(levels, "id", "left").fillna(0, ["level"]))
+    known = counts[2, :-1].any()
+    ratios = log_ratios(counts) if known else np.zeros(2 * BUCKETS)
     weighted = stored(weigh(docs, ratios, id_col, text_col), "document-weights")
-    if not target.any():
+    if not known:
         return weighted.withColumn("sample_key", F.col("log_weight"))
     return gumbel_top(weighted, round(weighted.count() * judged["good"] / judged["all"]), seed)
 

@@ -220,6 +220,22 @@ def test_resampling_on_held_out_labels(spark, data_dir):
     assert test[test["quality"] == 0]["doc_id"].isin(kept).mean() < 0.15
 
 
+def test_resampling_rejects_toxic_documents_of_a_small_table(spark, tiny_dir):
+    docs, labels = (spark.read.parquet(f"{tiny_dir}/{name}.parquet") for name in ("documents", "labels"))
+    kept = {r["id"] for r in resampling.resample_documents(docs, labels).collect()}
+    judged = labels.filter("quality = 1").toPandas()
+    assert judged[judged["toxic"] == 0]["doc_id"].isin(kept).mean() > 0.95
+    assert judged[judged["toxic"] == 1]["doc_id"].isin(kept).mean() < 0.15
+
+
+def test_resampling_rejects_documents_with_rare_toxic_words(spark):
+    # Made-up documents; "aslur" to "jslur" stand for toxic words, each in 4 of 1,000 documents.
+    rows = [(i, _words(i, 60) + "".join(f" {'abcdefghij'[(i + j) % 10]}slur" for j in range(4) if i < 10)) for i in range(1000)]
+    labels = spark.createDataFrame([(i, 1, int(i < 10)) for i, _ in rows], "doc_id long, quality int, toxic int")
+    kept = {r["id"] for r in resampling.resample_documents(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert len(kept) == 990 and len(kept & set(range(10))) <= 1
+
+
 def test_resampling_without_labels_or_rows(spark, docs, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert resampling.resample_documents(docs, labels).count() == docs.count()
