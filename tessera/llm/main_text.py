@@ -13,7 +13,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -54,7 +53,6 @@ UNSEEN_COUNT = 0.05
 _COUNTS = pa.schema([("marked", pa.bool_()), ("feature", pa.string()), ("label", pa.int32()), ("n", pa.int64())])
 
 
-@lru_cache(maxsize=10_000)
 def role_of(tag: str, names: str) -> str:
     """The role that an element's tag, classes, id and role attribute name."""
     found = {_ROLE_OF[word] for word in re.split(r"[^a-z]+", f"{tag} {names}".lower()) if word in _ROLE_OF}
@@ -113,7 +111,7 @@ class PageTree(HTMLParser):
         self.parents.append(self.open[-1])
         self.tags.append(tag)
         names = " ".join(given.get(name) or "" for name in ("class", "id", "role"))
-        role, above = role_of(tag, names[:200]), self.roles[self.open[-1]]
+        role, above = role_of(tag, names), self.roles[self.open[-1]]
         self.own_roles.append(role)
         # An article's own header holds its title.
         self.roles.append(above if role == "none" or (role, above) == ("header", "content") else role)

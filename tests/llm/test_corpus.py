@@ -199,6 +199,15 @@ def test_main_text_of_the_labelled_pages_and_others(spark):
     assert found == {1: f"News & more {story} It rains. So", 2: "", 3: "", 4: "only text"}
 
 
+def test_roles_named_after_long_class_lists(spark):
+    model = main_text.train_model(spark)
+    story, classes = "A long enough paragraph that tells what happened, when and to whom.", "flex px-4 mt-2 text-sm " * 20
+    page = (f"<article><p>{story}</p><div class='{classes}' id=comments><p>{story}</p></div>"
+            f"<div class='{classes}' role=navigation><p>{story}</p></div></article>")
+    assert main_text.PageTree(page).roles == ["none", "content", "content", "comments", "comments", "menu", "menu"]
+    assert main_text.main_text(page, model) == story
+
+
 def test_marginals_match_enumeration():
     model = main_text.TreeModel(Counter({("role a", 0): 5, ("role a", 1): 2, ("role b", 1): 4, ("below 0", 0): 6, ("below 0", 1): 1,
                                          ("below 1", 0): 2, ("below 1", 1): 5}))
