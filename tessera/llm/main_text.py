@@ -251,10 +251,17 @@ class TreeModel:
 
 
 def train_model(spark: SparkSession, pages: DataFrame | None = None, marked_pages: int = MARKED_PAGES) -> TreeModel:
-    """Count potentials over the labelled pages and at most ``marked_pages`` of ``pages`` (column ``html``)."""
+    """Count potentials over the labelled pages and about ``marked_pages`` of ``pages`` with a single article.
+
+    ``pages`` has columns ``page_id`` and ``html``. The sample is chosen by a hash of the id, so it does
+    not depend on the order of the rows.
+    """
     labelled = spark.createDataFrame([(html, True) for html in LABELLED_PAGES], "html string, marked boolean")
     if pages is not None:
-        some = pages.filter("html is not null").limit(marked_pages)
+        marked = (pages.filter(F.regexp_count("html", F.lit(r"(?i)<article\b")) == 1)
+                  .select("html", F.xxhash64("page_id").alias("place")))
+        last = marked.select("place").orderBy("place").limit(marked_pages).agg(F.max("place")).first()[0]
+        some = marked.filter(F.col("place") <= F.lit(last))
         labelled = labelled.unionByName(some.select("html", F.lit(False).alias("marked")))
     return TreeModel(count_labelled(labelled))
 
@@ -293,5 +300,5 @@ def extract_main_text(pages: DataFrame, model: TreeModel, id_col: str = "page_id
 def run_extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     pages = read_table(spark, data_dir, "pages")
-    found = extract_main_text(pages, train_model(spark, pages.select("html")))
+    found = extract_main_text(pages, train_model(spark, pages.select("page_id", "html")))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))

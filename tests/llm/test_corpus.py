@@ -208,6 +208,17 @@ def test_roles_named_after_long_class_lists(spark):
     assert main_text.main_text(page, model) == story
 
 
+def test_training_pages_do_not_depend_on_row_order(spark):
+    rows = [(i, "<p>No article here.</p>") for i in range(30)]
+    rows += [(100 + i, f"<nav>x</nav><article><h{i % 6 + 1}>Title</h{i % 6 + 1}>{'<p>Text</p>' * i}</article>") for i in range(12)]
+    seen = []
+    for order in (rows, rows[::-1]):
+        model = main_text.train_model(spark, spark.createDataFrame(order, "page_id long, html string"), marked_pages=4)
+        seen.append({feature: np.round(chances, 9).tolist() for feature, chances in model.node.items()})
+    plain = {feature: np.round(chances, 9).tolist() for feature, chances in main_text.train_model(spark).node.items()}
+    assert seen[0] == seen[1] != plain
+
+
 def test_marginals_match_enumeration():
     model = main_text.TreeModel(Counter({("role a", 0): 5, ("role a", 1): 2, ("role b", 1): 4, ("below 0", 0): 6, ("below 0", 1): 1,
                                          ("below 1", 0): 2, ("below 1", 1): 5}))
