@@ -173,7 +173,7 @@ def _near_in_block(backward: bool):
         pairs = pd.concat(parts)
         pairs = pairs.sort_values(["near_n", "near"], ascending=[False, True])
         best = pairs.groupby("word", sort=False).agg(near=("near", "first"), near_n=("near_n", "first"), found=("near", "size"))
-        return best.reset_index()[["word", "near", "near_n", "found"]]
+        return best.reset_index().astype({"word": object, "near": object})[["word", "near", "near_n", "found"]]
 
     return search
 
