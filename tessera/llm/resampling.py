@@ -2,8 +2,9 @@
 
 Two generative models count the documents that hold each hashed n-gram (single tokens and the starts
 of words): one over labelled good documents (the target), one over the whole corpus (the raw text).
-The importance weight of a document is the ratio of its likelihoods under the two. Documents are then sampled without replacement in proportion to their
-weights: Gumbel noise is added to each log weight, and the k largest sums stay.
+The importance weight of a document is the ratio of its likelihoods under the two, with the ratios of rare
+and of slightly tilted n-grams shrunk. Documents are then sampled without replacement in proportion to
+their weights: Gumbel noise is added to each log weight, and the k largest sums stay.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SLIGHT_RATIO = 0.7
 #: Differences of so many standard deviations count half: of good documents from all labelled ones,
 #: and of labelled documents from the corpus. The second are often mere copies of unlabelled texts.
 GOOD_DEVIATIONS, LABELLED_DEVIATIONS = 1.0, 10.0
+#: Labelled documents that the models learn from at most; with an id and a level each they take a few MB.
+LABELLED_DOCUMENTS = 200_000
 
 
 def token_counts(text: str) -> Counter:
@@ -160,19 +163,22 @@ def gumbel_top(weighted: DataFrame, count: int, seed: int = 11) -> DataFrame:
 
 
 def resample_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       seed: int = 11) -> DataFrame:
+                       seed: int = 11, labelled_documents: int = LABELLED_DOCUMENTS) -> DataFrame:
     """The documents that stay: ``id``, ``text_key``, ``log_weight`` and ``sample_key``.
 
     ``labels`` has ``id_col``, ``quality`` and ``toxic``. Good documents have quality 1 and are not
     toxic; a null label counts as bad. As many documents stay as the share of good ones among the
-    labelled. The raw model counts every document, the target model every good one. Null and empty texts have the weight one. Without good labels nothing can be judged
-    and every document stays. Repeated rows are each weighed.
+    labelled. The raw model counts every document. The target model learns from at most ``labelled_documents``
+    labelled ones, chosen by a hash of their ids, so that texts meet their labels without being shuffled.
+    Null and empty texts have the weight one. Without good labels nothing can be judged and every document
+    stays. Repeated rows are each weighed.
     """
     good = (F.coalesce("quality", F.lit(0)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0) & F.col("quality").isNotNull()
     judged = labels.agg(F.count(F.lit(1)).alias("all"), F.count(F.when(good, 1)).alias("good")).first()
-    levels = labels.groupBy(F.col(id_col).alias("id")).agg(F.max(F.when(good, 2).otherwise(1)).alias("level"))
+    levels = (labels.groupBy(F.col(id_col).alias("id")).agg(F.max(F.when(good, 2).otherwise(1)).alias("level"))
+              .orderBy(F.xxhash64("id"), "id").limit(labelled_documents))
     texts = docs.select(F.col(id_col).alias("id"), whole_text(F.col(text_col)).alias("text"))
-    counts = count_ngrams(texts.join(levels, "id", "left").fillna(0, ["level"]))
+    counts = count_ngrams(texts.join(F.broadcast(levels), "id", "left").fillna(0, ["level"]))
     known = counts[2, :-1].any()
     ratios = log_ratios(counts) if known else np.zeros(2 * BUCKETS)
     weighted = stored(weigh(docs, ratios, id_col, text_col), "document-weights")
