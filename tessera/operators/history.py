@@ -1,11 +1,11 @@
-"""Capturing assignment history between two snapshots of a table."""
+"""History of changing rows: earlier assignments from two snapshots, and validity times of all versions."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,16 @@ def capture_history(old: DataFrame, new: DataFrame, key: str, tracked: Sequence[
     return joined.select(
         F.col(key), start.cast("date").alias("start_date"), F.lit(as_of).cast("date").alias("end_date"),
         *[F.col(f"__old_{c}").alias(c) for c in tracked])
+
+
+def validity_intervals(versions: DataFrame, key: str, since: str) -> DataFrame:
+    """Number each key's versions from 1 in the order of ``since`` (null first) and add when each was valid.
+
+    Adds ``version``, ``valid_from`` (the version's own ``since``), ``valid_to`` (the next version's, null for
+    the last) and ``is_current``. Exact repeated rows are one version.
+    """
+    in_order = Window.partitionBy(key).orderBy(F.col(since).asc_nulls_first())
+    numbered = versions.distinct().withColumns({
+        "version": F.row_number().over(in_order), "valid_to": F.lead(since).over(in_order),
+        "is_current": F.lead(F.lit(True)).over(in_order).isNull()})
+    return numbered.withColumnRenamed(since, "valid_from")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,3 +60,76 @@ def check_constraints(df: DataFrame, not_null: Sequence[str] = (), primary_key:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """Values of ``columns`` must be found in ``target_columns`` of ``target``; a null part passes.
+
+    ``where`` and ``target_where`` restrict the rule to some rows of either table.
+    """
+
+    name: str
+    table: str
+    columns: Sequence[str]
+    target: str
+    target_columns: Sequence[str]
+    where: Column | None = None
+    target_where: Column | None = None
+
+
+@dataclass(frozen=True)
+class UniqueKey:
+    """No two rows of ``table`` may be equal in all ``columns``; every row of such a group breaks the rule."""
+
+    name: str
+    table: str
+    columns: Sequence[str]
+
+
+@dataclass(frozen=True)
+class RowCheck:
+    """``condition`` must not be false in any row; null passes."""
+
+    name: str
+    table: str
+    condition: Column
+
+
+def check_schema(tables: Mapping[str, DataFrame], rules: Sequence[ForeignKey | UniqueKey | RowCheck]) -> DataFrame:
+    """Violations of rules over several tables: one row per rule, 0 if it holds.
+
+    Each table is read once. A row gives one entry per rule that it takes part in: the key that it names or
+    offers. All entries are counted per rule and key in one shuffle, so a key that a large share of the rows
+    name is already counted in the reading tasks. Keys compare as text.
+    """
+    if not rules:
+        raise ValueError("no rules given")
+    entries: dict[str, list[Column]] = {}
+
+    def enter(table: str, rule: str, columns: Sequence[str], wanted: Column, offered: bool) -> None:
+        key = F.array(*[F.col(c).cast("string") for c in columns]).cast("array<string>")
+        entry = F.struct(F.lit(rule).alias("rule"), key.alias("key"), F.lit(offered).alias("offered"))
+        entries.setdefault(table, []).append(F.when(wanted, entry))
+
+    def present(columns: Sequence[str], where: Column | None) -> Column:
+        given = reduce(and_, [F.col(c).isNotNull() for c in columns])
+        return given if where is None else given & where
+
+    for rule in rules:
+        if isinstance(rule, ForeignKey):
+            enter(rule.table, rule.name, rule.columns, present(rule.columns, rule.where), False)
+            enter(rule.target, rule.name, rule.target_columns, present(rule.target_columns, rule.target_where), True)
+        elif isinstance(rule, UniqueKey):
+            enter(rule.table, rule.name, rule.columns, F.lit(True), False)
+        else:
+            enter(rule.table, rule.name, [], ~F.coalesce(rule.condition, F.lit(True)), False)
+    parts = [tables[table].select(F.explode(F.array_compact(F.array(*found))).alias("entry")).select("entry.*")
+             for table, found in entries.items()]
+    per_key = (reduce(DataFrame.unionByName, parts).groupBy("rule", "key")
+               .agg(F.count_if(~F.col("offered")).alias("rows"), F.max("offered").alias("found")))
+    unique = F.col("rule").isin([r.name for r in rules if isinstance(r, UniqueKey)])
+    broken = F.when(unique, F.col("rows") > 1).otherwise(~F.col("found"))
+    counts = per_key.groupBy("rule").agg(F.sum(F.when(broken, F.col("rows")).otherwise(0)).alias("violations"))
+    names = next(iter(tables.values())).sparkSession.createDataFrame([(r.name,) for r in rules], "rule string")
+    return names.join(counts, "rule", "left").select("rule", F.coalesce("violations", F.lit(0)).alias("violations"))

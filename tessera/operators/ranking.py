@@ -106,6 +106,23 @@ def with_positions(ordered: DataFrame, position_col: str) -> DataFrame:
                .drop("__part", "__idx", "__offset", "__first"))
 
 
+def carry_forward(df: DataFrame, order: str, value: Column, out: str) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` of the rows before, in the order of the unique column ``order``.
+
+    Rows are sorted in ranges. Each range looks back inside itself and takes what it lacks from the ranges
+    before it, of which only one value each is needed; no task sees all rows.
+    """
+    shared_root(df.sparkSession)
+    rows = (df.withColumn(out, value).repartitionByRange(order).sortWithinPartitions(order)
+            .withColumn("__part", F.spark_partition_id()).checkpoint())
+    last = rows.groupBy("__part").agg(F.max_by(out, F.when(F.col(out).isNotNull(), F.col(order))).alias("__last"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    given = last.select("__part", F.last("__last", ignorenulls=True).over(before).alias("__given"))
+    inside = Window.partitionBy("__part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn(out, F.last(out, ignorenulls=True).over(inside)).join(F.broadcast(given), "__part")
+            .withColumn(out, F.coalesce(out, "__given")).drop("__part", "__given"))
+
+
 def limit_rows(df: DataFrame, n: int) -> DataFrame:
     """Any n rows."""
     return df.limit(n)

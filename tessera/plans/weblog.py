@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.weblog import with_access_fields
@@ -126,3 +126,44 @@ FROM h LEFT JOIN products p ON p.product_id = h.product_id
 WHERE h.product_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def web_sessions(r: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits per ip: requests that follow each other within the gap, and how far each visit got.
+
+    Requests in one time slot as long as the gap always belong together. They are added up first, already in
+    the reading tasks, so even a very busy visitor has only one row per slot when visits are put together.
+    """
+    ok = F.col("status") == 200
+
+    def hits(pattern: str) -> Column:
+        return F.count_if(ok & F.col("path_decoded").rlike(pattern))
+
+    seconds = F.unix_timestamp(F.col("request_time").cast("timestamp"))
+    counts = {"requests": F.count(F.lit(1)), "product_views": hits(r"\A/product/[0-9]+\z"),
+              "cart_adds": hits(r"\A/add_to_cart/[0-9]+\z"), "checkouts": hits(r"\A/checkout\z")}
+    slots = (r.groupBy("ip", F.floor(seconds / gap_seconds).alias("slot"))
+             .agg(F.min("request_time").alias("visit_start"), F.max("request_time").alias("visit_end"),
+                  *[count.alias(name) for name, count in counts.items()]))
+    in_order = Window.partitionBy("ip").orderBy("slot")
+    limit = F.timestamp_add("SECOND", F.lit(gap_seconds), F.lag("visit_end").over(in_order))
+    begins = F.coalesce(F.col("visit_start") > limit, F.lit(True)).cast("int")
+    visits = slots.withColumn("begins", begins).withColumn("visit", F.sum("begins").over(in_order))
+    return (visits.groupBy("ip", "visit").agg(F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
+                                              *[F.sum(name).alias(name) for name in counts]).drop("visit"))
+
+
+def run_web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web_sessions(_parsed_once(spark, data_dir))
+
+
+WEB_SESSIONS_SQL = f"""
+WITH r AS (SELECT *, LAG(request_time) OVER (PARTITION BY ip ORDER BY request_time) AS previous FROM ({PARSE_ACCESS_LOG_SQL}) p),
+v AS (SELECT *, SUM(CASE WHEN previous IS NULL OR request_time > previous + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+               OVER (PARTITION BY ip ORDER BY request_time RANGE UNBOUNDED PRECEDING) AS visit FROM r)
+SELECT ip, MIN(request_time) AS visit_start, MAX(request_time) AS visit_end, COUNT(*) AS requests,
+       COUNT(*) FILTER (WHERE status = 200 AND regexp_full_match(path_decoded, '/product/[0-9]+')) AS product_views,
+       COUNT(*) FILTER (WHERE status = 200 AND regexp_full_match(path_decoded, '/add_to_cart/[0-9]+')) AS cart_adds,
+       COUNT(*) FILTER (WHERE status = 200 AND path_decoded = '/checkout') AS checkouts
+FROM v GROUP BY ip, visit
+"""
