@@ -1,20 +1,23 @@
-"""The stock market's date table, and functions run over each ticker's whole price history."""
+"""The stock market's date table, functions run over each ticker's whole price history, and the run from raw
+lines to the sector report."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import day_number, month_text, year_month_number
+from tessera.functions.dates import day_month_year, day_number, month_text, year_month_number
 from tessera.operators.python_functions import apply_in_order
+from tessera.operators.quarantine import read_good, write_split
 from tessera.operators.ranking import carry_forward
-from tessera.plans.stocks import LOAD_STOCK_QUOTES_SQL, typed_quotes
+from tessera.plans.stocks import LOAD_STOCK_QUOTES_SQL, sector_volume, typed_quotes
 from tessera.session import fresh_dir, unique_name
 from tessera.sources import warehouse as wh
+from tessera.sources.runs import StoredRun
 from tessera.tables import read_table
 
 
@@ -93,3 +96,55 @@ SELECT stockticker, CASE WHEN fall > 0 THEN (SELECT MIN(c.trade_date) FROM c WHE
        CASE WHEN fall > 0 THEN trade_date END AS trough_date, fall AS drawdown
 FROM w WHERE place = 1
 """
+
+
+# Raw lines to report ---------------------------------------------------------------------------------
+
+COMPANY_TYPES = {"symbol": "string", "name": "string", "lastsale": "decimal(12,2)", "marketcap": "decimal(20,2)", "adrtso": "string",
+                 "ipoyear": "string", "sector": "string", "industry": "string", "summaryquote": "string"}
+QUOTE_TYPES = {"stockticker": "string", "transactiondate": "string", "openprice": "float", "highprice": "float", "lowprice": "float",
+               "closeprice": "float", "volume": "bigint"}
+NUMBER = r"\A-?[0-9]+([.][0-9]+)?\z"
+
+
+def parsed_line(line: Column, sep: str, types: dict[str, str], dates: Sequence[str] = ()) -> Column:
+    """A text line as a typed struct, or null if it doesn't fit: another number of fields, a field that is neither
+    empty nor a number where one is due, or an unusable date in one of the columns ``dates``.
+
+    Empty numbers are null; empty texts stay empty.
+    """
+    fields = F.split(line, f"[{sep}]", -1)
+    fits, values = F.size(fields) == len(types), []
+    for place, (name, kind) in enumerate(types.items()):
+        text = F.get(fields, F.lit(place))
+        if name in dates:
+            value = day_month_year(text)
+            fits = fits & value.isNotNull()
+        elif kind == "string":
+            value = text
+        else:
+            value = F.when(text.rlike(NUMBER), text.try_cast(kind))
+            fits = fits & ((text == "") | value.isNotNull())
+        values.append(value.alias(name))
+    return F.when(fits, F.struct(*values))
+
+
+def _report(spark: SparkSession, quotes: str, companies: str, year: int, path: str) -> None:
+    typed = read_good(spark, quotes, list(QUOTE_TYPES)).withColumnRenamed("transactiondate", "trade_date").distinct()
+    sector_volume(typed, read_good(spark, companies, list(COMPANY_TYPES)), year).write.parquet(path)
+
+
+def stock_market_refresh(spark: SparkSession, quote_lines: DataFrame, company_lines: DataFrame, root: str, year: int = 2013) -> dict[str, str]:
+    """Turn raw lines (column ``line``) into typed tables and publish monthly volume per sector and company.
+
+    Lines that don't fit go unchanged to the reject side of their table. Each of the three steps is stored
+    under ``root``. A run that was stopped continues with the first unfinished step when it is started again.
+    Returns the folders of ``quotes``, ``companies`` and ``report``.
+    """
+    run = StoredRun(spark, root)
+    quotes = run.step("quotes", lambda path: write_split(
+        quote_lines, parsed_line(F.col("line"), ",", QUOTE_TYPES, ["transactiondate"]), ["line"], path))
+    companies = run.step("companies", lambda path: write_split(
+        company_lines, parsed_line(F.col("line"), "|", COMPANY_TYPES), ["line"], path))
+    report = run.step("report", lambda path: _report(spark, quotes, companies, year, path))
+    return {"quotes": quotes, "companies": companies, "report": report}

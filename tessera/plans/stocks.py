@@ -267,7 +267,12 @@ WHERE q.volume > 1000
 def sector_monthly_volume(raw: DataFrame, companies: DataFrame, year: int = 2013) -> DataFrame:
     """Total volume per sector, company and month of one year; volumes are summed per ticker
     and month before the company join."""
-    per_ticker = (quotes(raw).filter(F.year("trade_date") == year)
+    return sector_volume(quotes(raw), companies, year)
+
+
+def sector_volume(typed: DataFrame, companies: DataFrame, year: int) -> DataFrame:
+    """As :func:`sector_monthly_volume`, from distinct typed quotes."""
+    per_ticker = (typed.filter(F.year("trade_date") == year)
                   .groupBy("stockticker", F.date_format("trade_date", "yyyy-MM").alias("trade_month"))
                   .agg(F.sum("volume").alias("volume")))
     firms = listed_companies(companies).select(F.col("symbol").alias("stockticker"), "sector",

@@ -8,6 +8,7 @@ folder under the session's shared folder, so reruns never write where a reader i
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tessera.plans import retail
 from tessera.session import fresh_dir, unique_name
 from tessera.functions.dates import ntz_literal
 from tessera.functions.money import cents, money_sum
-from tessera.sources import jdbc
+from tessera.sources import files, jdbc, loads
 from tessera.sources import warehouse as wh
 from tessera.tables import read_table
 
@@ -355,3 +356,24 @@ def revenue_refresh(spark: SparkSession, data_dir: str, url: str, table: str, ro
     report = revenue_from_staged(read_staged_lines(spark, staged), spark.table(f"{database}.products"),
                                  spark.table(f"{database}.categories"), spark.table(f"{database}.departments"), year)
     jdbc.publish_rows(report, url, table, replace=True)
+
+
+# Loading files into existing tables ------------------------------------------------------------------
+
+
+def load_order_files(spark: SparkSession, existing: DataFrame, folder: str, root: str) -> DataFrame:
+    """Load pipe-separated order files twice: added to a table's rows, and in place of another one's.
+
+    Both tables hold ``existing`` before. Returns the rows of both, ``load_mode`` naming the table.
+    """
+    appended, replaced = unique_name("orders_append"), unique_name("orders_replace")
+    loads.create_loaded_table(existing, appended, f"{root}/append")
+    wh.publish_version(existing, replaced, f"{root}/replace")
+
+    def read(paths: Sequence[str]) -> DataFrame:
+        return files.read_delimited(spark, list(paths), existing.schema, sep="|", multiline=True)
+
+    loads.append_new_files(spark, appended, folder, read, f"{root}/append_ledger")
+    loads.replace_with_files(spark, replaced, f"{root}/replace", folder, read)
+    return (spark.table(appended).drop(loads.LOAD).withColumn("load_mode", F.lit("append"))
+            .unionByName(spark.table(replaced).withColumn("load_mode", F.lit("replace"))).select("load_mode", *existing.columns))

@@ -27,10 +27,12 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
                     line_sep: str = "\n") -> None:
     """Delimited text; fields holding the separator, a quote or a newline are quoted.
 
-    Nulls are written as empty fields and empty strings as ``""``, so the two stay apart.
+    Nulls are written as empty fields and empty strings as ``""``, so the two stay apart. Blanks around a
+    value are kept.
     """
     writer = (df.write.mode("overwrite").option("sep", sep).option("header", header)
-              .option("lineSep", line_sep).option("escapeQuotes", True))
+              .option("lineSep", line_sep).option("escapeQuotes", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if codec:
         writer = writer.option("compression", codec)
     writer.csv(path)
@@ -41,7 +43,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
 NO_NULL_TOKEN = "\u0001"
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",",
+def read_delimited(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, sep: str = ",",
                    header: bool = False, multiline: bool = False) -> DataFrame:
     """Delimited text with an explicit schema (or positional ``_c0..`` text columns without one).
 
