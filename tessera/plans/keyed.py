@@ -44,8 +44,11 @@ def stock_cells(raw: DataFrame, family: str = "sd") -> DataFrame:
 
 
 def store_keyed(df: DataFrame, name: str, path: str, keys: Sequence[str], buckets: int = 16) -> None:
-    """Store a table bucketed and sorted on its key."""
-    wh.save_table(df, name, path, bucket_by=(buckets, list(keys)), sort_by=list(keys))
+    """Store a table bucketed on the first part of its key and sorted on all of it.
+
+    A condition on the first part then selects one bucket's files, and one on the rest their row groups.
+    """
+    wh.save_table(df, name, path, bucket_by=(buckets, [keys[0]]), sort_by=list(keys))
 
 
 def run_stock_cell_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +84,7 @@ def stock_items(raw: DataFrame) -> DataFrame:
 
 
 def run_stock_item_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the items in a keyed table and read it back; key lookups, ranges and scans read the same table."""
     table = unique_name("stock_items")
     store_keyed(stock_items(read_table(spark, data_dir, "stock_quotes")), table, fresh_dir(spark, table),
                 ["stockticker", "trade_date"])
@@ -100,25 +104,31 @@ FROM r WHERE rn = 1
 
 
 def lookup_items(items: DataFrame, keys: DataFrame) -> DataFrame:
-    """Items whose full key is among ``keys``; missing keys give nothing, repeated keys one row."""
+    """Items whose full key is among ``keys``; missing keys give nothing, repeated keys one row.
+
+    With many keys, only these are shuffled to the stored table's buckets. For one key use :func:`get_item`.
+    """
     return merge.key_lookup(items, keys, ["stockticker", "trade_date"])
 
 
+def get_item(items: DataFrame, ticker: str, day: dt.date) -> DataFrame:
+    """The item with this key, read from one bucket of a stored table."""
+    return items.filter((F.col("stockticker") == ticker) & (F.col("trade_date") == F.lit(day)))
+
+
 def range_query(items: DataFrame, ticker: str | None, first: str | dt.date = "2013-10-02",
                 last: str | dt.date = "2013-10-03") -> DataFrame:
     """One ticker's items (default: the smallest ticker) in an inclusive date range, projected."""
     lo, hi = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
-    in_range = items.filter(F.col("trade_date").between(F.lit(lo), F.lit(hi)))
-    if ticker is not None:
-        chosen = in_range.filter(F.col("stockticker") == ticker)
-    else:
-        smallest = items.agg(F.min("stockticker").alias("stockticker"))
-        chosen = in_range.join(F.broadcast(smallest), "stockticker", "left_semi")
+    if ticker is None:
+        # One value; as a constant it selects the bucket to read.
+        ticker = items.agg(F.min("stockticker")).first()[0]
+    chosen = items.filter((F.col("stockticker") == F.lit(ticker)) & F.col("trade_date").between(F.lit(lo), F.lit(hi)))
     return chosen.select("stockticker", "trade_date", "cp", "v")
 
 
 def run_stock_range_query(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
-    return range_query(stock_items(read_table(spark, data_dir, "stock_quotes")), ticker)
+    return range_query(run_stock_item_upsert(spark, data_dir), ticker)
 
 
 STOCK_RANGE_QUERY_SQL = f"""
@@ -135,7 +145,7 @@ def filtered_scan(items: DataFrame, min_close: float = 100.0, min_volume: int =
 
 
 def run_stock_filtered_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filtered_scan(stock_items(read_table(spark, data_dir, "stock_quotes")))
+    return filtered_scan(run_stock_item_upsert(spark, data_dir))
 
 
 STOCK_FILTERED_SCAN_SQL = f"""

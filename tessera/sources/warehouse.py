@@ -25,11 +25,12 @@ def save_table(df: DataFrame, name: str, path: str, mode: str = "overwrite", fmt
                sort_by: Sequence[str] = ()) -> None:
     """Store ``df`` as catalog table ``name`` at ``path``; optionally partitioned or bucketed.
 
-    A bucketed table is first hash-partitioned on its bucket columns into as many tasks as
-    buckets, so each bucket is written as one file instead of one file per task.
+    Rows of a bucketed table are first gathered by bucket, so that a small bucket is written as one file.
+    Adaptive execution lets several tasks write a bucket larger than the advisory size.
     """
     if bucket_by and not partition_by:
-        df = df.repartition(bucket_by[0], *bucket_by[1])
+        bucket = F.pmod(F.hash(*bucket_by[1]), F.lit(bucket_by[0]))
+        df = df.withColumn("__bucket", bucket).hint("rebalance", F.col("__bucket")).drop("__bucket")
     writer = df.write.mode(mode).format(fmt).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
