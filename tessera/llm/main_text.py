@@ -24,11 +24,16 @@ from tessera.llm.labelled_pages import LABELLED_PAGES
 from tessera.tables import read_table
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meta link "
-                   "q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split())
+                   "q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr "
+                   "math mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-UNSEEN = frozenset("script style title template noscript textarea select button svg math iframe object canvas "
+UNSEEN = frozenset("script style title template noscript textarea select button svg annotation iframe object canvas "
                    "audio video".split())
+#: Elements that never lie in a button or a list of options; one of them ends such an element left open.
+BLOCKS = frozenset("article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header main nav ol p pre section table ul".split())
+#: First or last words of class names that tell of an element's state or subject, not of its role.
+STATES = frozenset("has no not with without is category tag format type open closed enabled disabled".split())
 #: An opening element on the left ends an open element on the right.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -54,9 +59,19 @@ _COUNTS = pa.schema([("marked", pa.bool_()), ("feature", pa.string()), ("label",
 
 
 def role_of(tag: str, names: str) -> str:
-    """The role that an element's tag, classes, id and role attribute name."""
-    found = {_ROLE_OF[word] for word in re.split(r"[^a-z]+", f"{tag} {names}".lower()) if word in _ROLE_OF}
-    return next((role for role in ROLES if role in found), "none")
+    """The role that an element's tag, classes, id and role attribute name.
+
+    Names on a whole page, a main part or an article tell of its state, so their tags decide. Elsewhere a
+    whole name such as ``post`` counts before a part of one such as ``cookie-notice``.
+    """
+    if tag in ("html", "body", "main", "article"):
+        return _ROLE_OF.get(tag, "none")
+    whole = [tag, *names.lower().split()]
+    parts = [re.split(r"[^a-z]+", name) for name in whole]
+    for words in (whole, [word for part in parts if not STATES & {part[0], part[-1]} for word in part]):
+        if found := {_ROLE_OF[word] for word in words if word in _ROLE_OF}:
+            return next(role for role in ROLES if role in found)
+    return "none"
 
 
 class PageTree(HTMLParser):
@@ -73,6 +88,9 @@ class PageTree(HTMLParser):
         self.own_roles, self.chars, self.linked = ["none"], [0], [0]
         self.pieces: list[tuple[int, str]] = []
         self.open, self.text, self.unseen, self.links = [0], [], None, 0
+        #: Elements open inside the unseen one, and how often each unseen element is still to be closed.
+        self.within: list[str] = []
+        self.closings = Counter(tag for tag in re.findall(r"</([a-z]+)", html.lower()) if tag in UNSEEN)
         self.feed(html)
         self.close()
         self._end_piece()
@@ -87,10 +105,18 @@ class PageTree(HTMLParser):
         self._end_piece()
         del self.open[depth:]
 
+    def parse_html_declaration(self, i: int) -> int:
+        """A marked section, which pages have only by mistake, is a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.unseen and tag != "body":
+        if self.unseen and tag != "body" and not (tag in BLOCKS and self.unseen in ("button", "select")):
+            if tag not in VOID:
+                self.within.append(tag)
             return
-        self.unseen = tag if tag in UNSEEN else None
+        # Without an end tag to come, an unseen element would hide the rest of the page.
+        ends = self.closings[tag] > 0 or tag in ("button", "select")
+        self.unseen, self.within = tag if tag in UNSEEN and ends else None, []
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -122,9 +148,16 @@ class PageTree(HTMLParser):
         self.links = 0
 
     def handle_endtag(self, tag: str) -> None:
+        self.closings[tag] -= tag in UNSEEN
         if self.unseen:
-            self.unseen = None if tag in (self.unseen, "head") else self.unseen
-            return
+            if tag in self.within:
+                del self.within[len(self.within) - 1 - self.within[::-1].index(tag):]
+                return
+            if tag in (self.unseen, "head") or tag not in {self.tags[node] for node in self.open}:
+                self.unseen = None if tag in (self.unseen, "head") else self.unseen
+                return
+            # The element around it ends, so the unseen one was left open.
+            self.unseen = None
         if tag in INLINE:
             self.links -= tag == "a" and self.links > 0
             return

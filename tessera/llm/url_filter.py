@@ -63,14 +63,16 @@ def host_links(pages: DataFrame) -> DataFrame:
             .filter("source <> target and source <> ''").groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
+              least: float = 1e-4) -> DataFrame:
     """Personalised PageRank: ``host`` and ``score``, in the unit of the seeds' weights.
 
     ``edges`` has columns ``source``, ``target`` and ``links``; ``seeds`` has ``host`` and
     ``weight``. A host's score is its own weight and what its sources pass on. Scores are not scaled
     to a common sum, so that those from different seeds can be compared. They only grow from round to
-    round. The rounds end when no score grew by more than ``tolerance`` of itself; a host just reached
-    grew from nothing, so chains of links are followed to their end.
+    round. The rounds end when no score grew by more than ``tolerance`` of itself and by more than ``least``.
+    What a host passes on shrinks with every link, so a chain of links takes a few dozen rounds at most,
+    however long it is.
     """
     start = seeds.select("host", F.col("weight").cast("double").alias("score"))
     if edges.isEmpty():
@@ -86,37 +88,41 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         rows = (moved.unionByName(start).withColumn("before", F.lit(0.0))
                 .unionByName(scores.select("host", F.lit(0.0).alias("score"), F.col("score").alias("before"))))
         grown = stored(rows.groupBy("host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")), "host-scores")
-        growing = not grown.filter(F.col("score") - F.col("before") > tolerance * F.col("score")).isEmpty()
+        growth = F.col("score") - F.col("before")
+        growing = not grown.filter((growth > tolerance * F.col("score")) & (growth > least)).isEmpty()
         scores = grown.drop("before")
     return scores
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
-               html_col: str = "html", max_distrust: float = 0.5) -> DataFrame:
+               html_col: str = "html", max_distrust: float = 0.5, min_distrust: float = 0.05) -> DataFrame:
     """Judge every row: ``id``, ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``.
 
-    Without a rule, a host is blocked if distrust makes up more than ``max_distrust`` of its trust
-    and distrust together; hosts that neither rules nor links tell anything about are allowed. Null urls and urls
+    A host starts with the shares of its ruled pages that are allowed (trust) and blocked (distrust), whatever
+    its size. Without a rule, a host is blocked if distrust makes up more than ``max_distrust`` of both
+    together and is at least ``min_distrust``, so that traces from far away or from mostly allowed hosts
+    don't count; hosts that neither rules nor links tell anything about are allowed. Null urls and urls
     without ``://`` have an empty host and path and are allowed. Repeated rows are each judged, and
     an empty table gives an empty result.
     """
     host, path = host_and_path(F.col(url_col))
     located = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), F.col(html_col).alias("html"))
     urls = stored(located.select("id", "host", "path"), "page-urls")
-    matched = stored(urls.join(match_rules(urls, rules), ["host", "path"], "left"), "ruled-urls")
+    # Both sides of these joins come straight from storage, so Spark can split a host with very many pages.
+    matched = stored(urls.join(stored(match_rules(urls, rules), "matched-rules"), ["host", "path"], "left"), "ruled-urls")
     edges = stored(host_links(located), "host-links")
 
     def seeds(verdict: str) -> DataFrame:
-        return (matched.filter((F.col("rule_verdict") == verdict) & (F.col("host") != ""))
-                .groupBy("host").agg(F.count(F.lit(1)).alias("weight")))
+        return (matched.filter(F.col("rule_verdict").isNotNull() & (F.col("host") != ""))
+                .groupBy("host").agg(F.avg((F.col("rule_verdict") == verdict).cast("int")).alias("weight")).filter("weight > 0"))
 
     trust = propagate(edges, seeds("allow")).withColumnRenamed("score", "trust")
     against = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
     distrust = propagate(against, seeds("block")).withColumnRenamed("score", "distrust")
     blocked = (distrust.join(trust, "host", "left").fillna(0.0, ["trust"])
-               .filter(F.col("distrust") > max_distrust * (F.col("trust") + F.col("distrust")))
+               .filter((F.col("distrust") > max_distrust * (F.col("trust") + F.col("distrust"))) & (F.col("distrust") >= min_distrust))
                .select("host", F.lit("block").alias("host_verdict")))
-    return matched.join(blocked, "host", "left").select(
+    return matched.join(stored(blocked, "blocked-hosts"), "host", "left").select(
         "id", "host", "path", "rule", F.coalesce("rule_verdict", "host_verdict", F.lit("allow")).alias("verdict"))
 
 
