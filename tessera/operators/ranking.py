@@ -123,6 +123,25 @@ def carry_forward(df: DataFrame, order: str, value: Column, out: str) -> DataFra
             .withColumn(out, F.coalesce(out, "__given")).drop("__part", "__given"))
 
 
+def count_smaller(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Each distinct ``value`` with ``out``, the number of rows of ``df`` whose value is smaller.
+
+    Rows are first counted per value. Sums then run inside ranges of the sorted values; of the ranges before,
+    only the total is needed.
+    """
+    shared_root(df.sparkSession)
+    counts = (df.groupBy(value).agg(F.count(F.lit(1)).alias("__n")).repartitionByRange(value).sortWithinPartitions(value)
+              .withColumn("__part", F.spark_partition_id()).checkpoint())
+
+    def before(*order: str) -> Column:
+        window = Window.partitionBy(*order[:-1]).orderBy(order[-1]).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("__n").over(window), F.lit(0))
+
+    totals = counts.groupBy("__part").agg(F.sum("__n").alias("__n")).select("__part", before("__part").alias("__earlier"))
+    return (counts.withColumn(out, before("__part", value)).join(F.broadcast(totals), "__part")
+            .select(value, (F.col(out) + F.col("__earlier")).alias(out)))
+
+
 def limit_rows(df: DataFrame, n: int) -> DataFrame:
     """Any n rows."""
     return df.limit(n)

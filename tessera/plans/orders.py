@@ -1,15 +1,19 @@
 """Orders and customers in full: summaries and line details that keep unmatched rows, products bought
-together, product names per category, and the customer dimension with its history."""
+together, product names per category, sales with subtotals, customer scores and the customer dimension with
+its history."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.money import cents, money_sum
 from tessera.operators.history import validity_intervals
-from tessera.operators.ranking import top_n_per_group
-from tessera.session import fresh_dir, unique_name
+from tessera.operators.ranking import count_smaller, top_n_per_group
+from tessera.plans import retail
+from tessera.session import fresh_dir, shared_root, unique_name
 from tessera.sources import warehouse as wh
 from tessera.tables import read_table
 
@@ -143,3 +147,90 @@ SELECT customer_id, CAST(version AS INTEGER) AS version, customer_fname, custome
        customer_street, customer_city, customer_state, customer_zipcode, update_date AS valid_from, valid_to,
        valid_to IS NULL AS is_current FROM n
 """
+
+
+SALES_LEVELS = {"product": ["department_id", "category_id", "product_id"], "category": ["department_id", "category_id"],
+                "department": ["department_id"], "all": []}
+
+
+def sales_totals(orders: DataFrame, lines: DataFrame, products: DataFrame, categories: DataFrame, departments: DataFrame) -> DataFrame:
+    """Orders, units and revenue per product, category, department and overall, each by month and in total.
+
+    Lines are added up to one row per order and product, these to one per order and category, and so on. The
+    orders of a level are then its rows, and no distinct count is needed. An order has one month, so its
+    months add up to the total.
+    """
+    dims = (products.select("product_id", F.col("product_category_id").alias("category_id"))
+            .join(categories.select("category_id", F.col("category_department_id").alias("department_id")), "category_id")
+            .join(departments.select("department_id"), "department_id"))
+    months = orders.select(F.col("order_id").alias("order_item_order_id"), F.date_format("order_date", "yyyy-MM").alias("order_month"))
+    sold = (retail.lines_of_orders(lines, months).withColumnRenamed("order_item_product_id", "product_id").join(dims, "product_id")
+            .withColumns({"units": F.col("order_item_quantity").cast("long"), "revenue": cents("order_item_subtotal")}))
+    shared_root(lines.sparkSession)
+    measures = [F.coalesce(F.sum("units"), F.lit(0)).alias("units"), money_sum("revenue").alias("revenue")]
+    rows, reports = sold, []
+    for level, keys in SALES_LEVELS.items():
+        rows = rows.groupBy(*keys, "order_item_order_id", "order_month").agg(*measures).checkpoint()
+        monthly = rows.groupBy(*keys, "order_month").agg(F.count(F.lit(1)).alias("order_count"), *measures)
+        overall = monthly.groupBy(*keys).agg(F.sum("order_count").alias("order_count"), *measures)
+        if not keys:
+            # Without any sale there is no total either.
+            overall = overall.filter(F.col("order_count").isNotNull())
+        reports += [frame.withColumn("level", F.lit(level)) for frame in (monthly, overall)]
+    report = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
+    return report.select("level", "department_id", "category_id", "product_id", "order_month", "order_count", "units", "revenue")
+
+
+def run_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_totals(*[read_table(spark, data_dir, t) for t in ("shop_orders", "order_lines", "products", "categories", "departments")])
+
+
+SALES_TOTALS_SQL = """
+WITH s AS (SELECT c.category_department_id AS department_id, c.category_id, p.product_id, strftime(o.order_date, '%Y-%m') AS order_month,
+                  o.order_id, l.order_item_quantity AS q, CAST(l.order_item_subtotal AS DECIMAL(18, 2)) AS r
+           FROM (SELECT DISTINCT * FROM order_lines) l JOIN shop_orders o ON o.order_id = l.order_item_order_id
+           JOIN products p ON p.product_id = l.order_item_product_id JOIN categories c ON c.category_id = p.product_category_id
+           JOIN departments d ON d.department_id = c.category_department_id)
+SELECT CASE GROUPING(department_id, category_id, product_id) WHEN 0 THEN 'product' WHEN 1 THEN 'category' WHEN 3 THEN 'department' ELSE 'all' END AS level,
+       department_id, category_id, product_id, order_month, COUNT(DISTINCT order_id) AS order_count, CAST(COALESCE(SUM(q), 0) AS BIGINT) AS units,
+       CAST(COALESCE(SUM(r), 0) AS DECIMAL(18, 2)) AS revenue
+FROM s GROUP BY GROUPING SETS (
+  (department_id, category_id, product_id, order_month), (department_id, category_id, product_id), (department_id, category_id, order_month),
+  (department_id, category_id), (department_id, order_month), (department_id), (order_month), ())
+HAVING COUNT(*) > 0
+"""
+
+SCORES = {"recency_score": "last_order_day", "frequency_score": "order_count", "monetary_score": "revenue"}
+
+
+def score_customers(orders: DataFrame, lines: DataFrame, best: int = 5) -> DataFrame:
+    """Score every buying customer from 1 to ``best`` on last order day, number of orders and revenue.
+
+    A score tells which share of the customers has a smaller value, so equal values have equal scores.
+    """
+    bought = retail.order_totals(lines).join(retail.order_days(orders), F.col("order_item_order_id") == F.col("order_id"))
+    shared_root(lines.sparkSession)
+    scored = bought.groupBy("order_customer_id").agg(
+        F.max("order_day").alias("last_order_day"), F.count(F.lit(1)).alias("order_count"),
+        money_sum("order_total").alias("revenue")).checkpoint()
+    customers = scored.count()
+    for score, value in SCORES.items():
+        smaller = count_smaller(scored, value, "smaller")
+        scored = scored.join(smaller, value).withColumn(score, (1 + F.floor(F.col("smaller") * best / F.lit(customers))).cast("int")).drop("smaller")
+    return scored.select("order_customer_id", "last_order_day", "order_count", "revenue", *SCORES)
+
+
+def run_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_customers(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "order_lines"))
+
+
+SCORE_CUSTOMERS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+c AS (SELECT o.order_customer_id, MAX(CAST(o.order_date AS DATE)) AS last_order_day, COUNT(DISTINCT o.order_id) AS order_count,
+             CAST(COALESCE(SUM(CAST(l.order_item_subtotal AS DECIMAL(18, 2))), 0) AS DECIMAL(18, 2)) AS revenue
+      FROM l JOIN shop_orders o ON o.order_id = l.order_item_order_id GROUP BY 1)
+SELECT *, CAST(1 + 5 * (RANK() OVER (ORDER BY last_order_day) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY order_count) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY revenue) - 1) // COUNT(*) OVER () AS INTEGER) AS monetary_score
+FROM c
+"""

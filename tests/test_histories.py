@@ -20,6 +20,8 @@ CASES = [
     ("also_bought_products", orders.run_also_bought_products, orders.ALSO_BOUGHT_PRODUCTS_SQL),
     ("category_distinct_products", orders.run_category_distinct_products, orders.CATEGORY_DISTINCT_PRODUCTS_SQL),
     ("customer_history", orders.run_customer_history, orders.CUSTOMER_HISTORY_SQL),
+    ("sales_totals", orders.run_sales_totals, orders.SALES_TOTALS_SQL),
+    ("score_customers", orders.run_score_customers, orders.SCORE_CUSTOMERS_SQL),
     ("build_trading_calendar", market.run_build_trading_calendar, market.BUILD_TRADING_CALENDAR_SQL),
     ("stock_drawdown", market.run_stock_drawdown, market.STOCK_DRAWDOWN_SQL),
     ("web_sessions", weblog.run_web_sessions, weblog.WEB_SESSIONS_SQL),
@@ -99,3 +101,9 @@ def test_one_large_order_is_paired_in_groups(spark):
     lines = spark.range(300).select(F.lit(1).alias("order_item_order_id"), F.col("id").cast("int").alias("order_item_product_id"))
     top = orders.also_bought_products(lines, 2).collect()
     assert len(top) == 600 and {(r.other_product_id, r.shared_orders) for r in top if r.product_id == 7} == {(0, 1), (1, 1)}
+
+
+def test_smaller_values_are_counted_over_ranges(spark):
+    df = spark.range(1000).select((F.col("id") % 37).alias("v"))
+    got = {r.v: r.below for r in ranking.count_smaller(df, "v", "below").collect()}
+    assert got == {v: sum(i % 37 < v for i in range(1000)) for v in range(37)}
