@@ -75,11 +75,11 @@ def build_index(digests: DataFrame, bucket_rows: int = 65_536, max_depth: int =
 def differing_texts(texts: DataFrame, index: DataFrame) -> DataFrame:
     """Repeated entries whose texts are not all the same bytes.
 
-    ``texts`` has columns ``key`` and ``text``. Grouping by the text itself compares the bytes. It
-    does not reuse the join's partitioning by key, so a large group of copies can be split in the
-    join and collapses before it is shuffled again.
+    ``texts`` has columns ``key`` and ``text``. Grouping by the text itself compares the bytes. The
+    repeated keys are stored first, so that Spark can split a large group of copies in the join. The
+    group collapses before it is shuffled again.
     """
-    repeated = index.filter("copies > 1").select("key").distinct()
+    repeated = stored(index.filter("copies > 1").select("key").distinct(), "repeated-keys")
     distinct = texts.join(repeated, "key", "left_semi").select("text").distinct()
     return distinct.groupBy(F.sha2("text", 256).alias("digest")).agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
 
