@@ -142,9 +142,10 @@ def repeated_windows(rows: DataFrame, length: int, anchor_words: int) -> DataFra
              .agg(F.count(F.lit(1)).alias("copies"), example.alias("example"))
              .select("anchor", "span", "copies", "example.*"))
     windows = stored(extended_windows(rows, spans, length).distinct(), "compared-windows")
-    twice = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("found")).filter("found > 1")
-    masks = (windows.join(twice, ["anchor", "window"]).groupBy("anchor", "span")
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place as int))")).alias("mask")))
+    # Stored before they are joined, so that Spark can split a passage that very many documents share.
+    twice = stored(windows.groupBy("anchor", "window").agg(F.sum("copies").alias("found")).filter("found > 1"), "repeated-windows")
+    masks = stored(windows.join(twice, ["anchor", "window"]).groupBy("anchor", "span")
+                   .agg(F.bit_or(F.expr("shiftleft(1L, cast(place as int))")).alias("mask")), "span-masks")
     partly = matched.filter("not alike").join(masks, ["anchor", "span"])
     columns = ["id", "text_key", "first", "mask"]
     return whole.select(columns).unionByName(partly.select(columns))
