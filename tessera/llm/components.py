@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``a`` and ``b``. Rounds of large and small stars hang every node on its
     smallest neighbour until nothing changes, which takes about as many rounds as the logarithm of
     the largest component. Each round is written to the shared folder. The smallest neighbour is
-    found in every task before the shuffle, so a node with very many edges does no harm.
+    found in every task before the shuffle. Where the smallest neighbours are too many to broadcast, all
+    edges of one node meet in one task.
     """
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .filter("a > b").distinct(), "edges")
