@@ -109,12 +109,13 @@ def find_revisits(headers: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     ``min_payload_bytes`` bytes the record with the largest id stays a response; so do rows that
     repeat that id.
     """
-    originals = (headers.filter(F.col("size") >= min_payload_bytes).groupBy("sha1")
-                 .agg(F.max(F.struct("id", "url")).alias("original"), F.count(F.lit(1)).alias("copies"))
-                 .filter("copies > 1").drop("copies"))
-    return (headers.join(originals, "sha1").filter(~F.col("id").eqNullSafe(F.col("original.id")))
-            .select("id", "sha1", F.col("original.id").alias("original_id"), F.col("original.url").alias("original_url"))
-            .distinct())
+    originals = stored(headers.filter(F.col("size") >= min_payload_bytes).groupBy("sha1")
+                       .agg(F.max(F.struct("id", "url")).alias("original"), F.count(F.lit(1)).alias("copies"))
+                       .filter("copies > 1").drop("copies"), "originals")
+    # Both sides come ready to the join and nothing is grouped after it, so Spark can split a frequent payload.
+    return (headers.select("id", "sha1").distinct().join(originals, "sha1")
+            .filter(~F.col("id").eqNullSafe(F.col("original.id")))
+            .select("id", "sha1", F.col("original.id").alias("original_id"), F.col("original.url").alias("original_url")))
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
@@ -182,9 +183,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     own = ["record_id", "record_type", "target_uri", "refers_to", "payload_digest"]
     filled = [c for c in records.columns if c not in own]
-    originals = records.filter("record_type = 'response'").select(
+    originals = stored(records.filter("record_type = 'response'").select(
         F.col("record_id").alias("original"), *[F.col(c).alias(f"original_{c}") for c in filled]
-    ).dropDuplicates(["original"])
+    ).dropDuplicates(["original"]), "responses")
     responses = records.filter("record_type <> 'revisit'")
     revisits = records.filter("record_type = 'revisit'").join(
         originals, F.col("refers_to") == F.col("original"), "left").select(
