@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +67,8 @@ FROM p WHERE before <> above
 
 #: A variance that is a smaller share of the squares' sum than this is computed again from the values themselves.
 CANCELLED = 1e-6
+#: Tickers of one block that are compared with the other block at a time.
+COMPARED_ROWS = 256
 
 
 def return_histories(raw: DataFrame, min_days: int) -> DataFrame:
@@ -99,48 +103,67 @@ def correlations(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np
     return np.where(enough, np.round(found, 6) + 0.0, np.nan), common.astype(np.int64)
 
 
-def _closest(names: np.ndarray, others: np.ndarray, found: np.ndarray, common: np.ndarray, n: int) -> pd.DataFrame:
+def _closest(names: np.ndarray, others: np.ndarray, found: np.ndarray, common: np.ndarray, n: int) -> pa.RecordBatch:
     """The ``n`` best of ``others`` for each name; ``others`` are sorted, so ties go to the first."""
     order = np.argsort(-found, axis=1, kind="stable")[:, :n]
-    row = np.repeat(np.arange(len(names)), order.shape[1])
-    best = order.ravel()
-    frame = pd.DataFrame({"stockticker": names[row], "other_ticker": others[best], "correlation": found[row, best],
-                          "common_days": common[row, best]})
-    return frame[frame["correlation"].notna()]
+    row, best = np.repeat(np.arange(len(names)), order.shape[1]), order.ravel()
+    known = ~np.isnan(found[row, best])
+    row, best = row[known], best[known]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(names[row], pa.string()), pa.array(others[best], pa.string()), pa.array(found[row, best]), pa.array(common[row, best])],
+        ["stockticker", "other_ticker", "correlation", "common_days"])
+
+
+def _return_matrix(histories: pa.StructArray, calendar: np.ndarray) -> np.ndarray:
+    """One row per ticker and one column per day of the sorted ``calendar``; NaN where a ticker has no return."""
+    days, changes = histories.field("days"), histories.field("changes")
+    matrix = np.full((len(histories), len(calendar)), np.nan)
+    row = np.repeat(np.arange(len(histories)), days.value_lengths().to_numpy(zero_copy_only=False))
+    matrix[row, np.searchsorted(calendar, days.flatten().to_numpy())] = changes.flatten().to_numpy()
+    return matrix
+
+
+def _compare_blocks(left: pa.StructArray, right: pa.StructArray, same: bool, n: int, min_days: int) -> Iterator[pa.RecordBatch]:
+    """The best ``n`` of each ticker of two blocks in the other one, a few rows of the left block at a time."""
+    calendar = np.unique(np.concatenate([b.field("days").flatten().to_numpy() for b in (left, right)]))
+    names, others = (b.field("stockticker").to_numpy(zero_copy_only=False) for b in (left, right))
+    rows, columns = _return_matrix(left, calendar), _return_matrix(right, calendar)
+    for start in range(0, len(names), COMPARED_ROWS):
+        part = slice(start, start + COMPARED_ROWS)
+        found, common = correlations(rows[part], columns, min_days)
+        if same:
+            # Each pair is taken from one half, so that both directions show the same value.
+            found[np.arange(len(others)) <= np.arange(start, start + len(found))[:, None]] = np.nan
+        yield _closest(names[part], others, found, common, n)
+        yield _closest(others, names[part], found.T, common.T, n)
 
 
-def similar_stocks(raw: DataFrame, n: int = 5, min_days: int = 100, block_tickers: int = 256) -> DataFrame:
+def similar_stocks(raw: DataFrame, n: int = 5, min_days: int = 100, block_tickers: int = 1024) -> DataFrame:
     """For each ticker, up to ``n`` others whose daily returns correlate most with its own.
 
-    Tickers are dealt into blocks of about ``block_tickers``. One task compares two blocks as matrices and keeps
-    only each ticker's best ``n``, so its memory depends on the block size and the calendar, and no pair of rows is
-    ever joined. Returns are taken over at least ``min_days`` common dates. Null tickers have no part.
+    Tickers are dealt into blocks of about ``block_tickers``, one stored partition each. One task reads two blocks
+    where they are stored, compares them as matrices and keeps only each ticker's best ``n``. So histories are
+    shuffled once, however many blocks there are, and a task's memory depends on the block size and the calendar.
+    Returns are taken over at least ``min_days`` common dates. Null tickers have no part.
     """
     shared_root(raw.sparkSession)
     histories = return_histories(raw, min_days).checkpoint()
     blocks = max(1, -(-histories.count() // block_tickers))
-    own = F.pmod(F.xxhash64("stockticker"), F.lit(blocks)).cast("int")
-    meetings = (histories.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-                .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other")))
-
-    def compare(key: tuple, tickers: pd.DataFrame) -> pd.DataFrame:
-        tickers = tickers.sort_values("stockticker", ignore_index=True)
-        days = np.unique(np.concatenate(tickers["days"].to_list()))
-        matrix = np.full((len(tickers), len(days)), np.nan)
-        for i, (at, changes) in enumerate(zip(tickers["days"], tickers["changes"], strict=True)):
-            matrix[i, np.searchsorted(days, at)] = changes
-        names, side = tickers["stockticker"].to_numpy(), tickers["own"].to_numpy()
-        a, b = side == key[0], side == key[1]
-        found, common = correlations(matrix[a], matrix[b], min_days)
-        if key[0] == key[1]:
-            # Each pair is taken from one half, so that both directions show the same value.
-            found[np.tril_indices(len(found))] = np.nan
-            found = np.fmax(found, found.T)
-            return _closest(names[a], names[b], found, common, n)
-        return pd.concat([_closest(names[a], names[b], found, common, n), _closest(names[b], names[a], found.T, common.T, n)])
-
-    best = meetings.groupBy("first", "second").applyInPandas(
-        compare, "stockticker string, other_ticker string, correlation double, common_days long")
+    stored = (histories.withColumn("block", F.pmod(F.xxhash64("stockticker"), F.lit(blocks)).cast("int"))
+              .repartitionById(blocks, "block").groupBy("block")
+              .agg(F.sort_array(F.collect_list(F.struct("stockticker", "days", "changes"))).alias("tickers")).checkpoint())
+    first = stored.select(F.col("block").alias("first"), F.col("tickers").alias("left"))
+    second = stored.select(F.col("block").alias("second"), F.col("tickers").alias("right"))
+    # This join pairs stored partitions without a shuffle.
+    meetings = first.join(second.hint("shuffle_replicate_nl"), F.col("first") <= F.col("second"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                same = batch["first"][i].as_py() == batch["second"][i].as_py()
+                yield from _compare_blocks(batch["left"][i].values, batch["right"][i].values, same, n, min_days)
+
+    best = meetings.mapInArrow(compare, "stockticker string, other_ticker string, correlation double, common_days long")
     ranked = top_n_per_group(best, ["stockticker"], [F.col("correlation").desc(), F.col("other_ticker")], n)
     return ranked.select("stockticker", "rank", "other_ticker", "correlation", "common_days")
 

@@ -66,3 +66,10 @@ def test_blocks_do_not_change_the_result(spark):
     assert whole == sorted(tuple(r) for r in signals.similar_stocks(raw, 3, 20, block_tickers=4).collect())
     assert len(whole) == 24 * 3 and ("TWIN", 1, "T07", 1.0, 39) in whole
     assert signals.similar_stocks(raw.limit(0)).count() == 0
+
+
+def test_blocks_meet_without_another_shuffle(spark):
+    """Only the best of each block are shuffled, not the histories for every block they meet."""
+    raw = quotes(spark, {f"T{i}": [10 + (i * d) % 7 for d in range(30)] for i in range(12)})
+    plan = signals.similar_stocks(raw, 3, 20, block_tickers=4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
