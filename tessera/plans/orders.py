@@ -19,6 +19,8 @@ from tessera.tables import read_table
 
 #: Products of one order that a task pairs with all others of that order.
 PAIRED_PRODUCTS = 64
+#: Order lines that a task adds up at once, about; this bounds its memory.
+LINES_PER_TASK = 250_000
 
 
 def order_summary(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -158,14 +160,20 @@ def sales_totals(orders: DataFrame, lines: DataFrame, products: DataFrame, categ
 
     Lines are added up to one row per order and product, these to one per order and category, and so on. The
     orders of a level are then its rows, and no distinct count is needed. An order has one month, so its
-    months add up to the total.
+    months add up to the total. Lines are spread by order over as many tasks as their number asks for, so a
+    task's memory doesn't grow with the table.
     """
+    tasks = 1 + lines.count() // LINES_PER_TASK
     dims = (products.select("product_id", F.col("product_category_id").alias("category_id"))
             .join(categories.select("category_id", F.col("category_department_id").alias("department_id")), "category_id")
             .join(departments.select("department_id"), "department_id"))
     months = orders.select(F.col("order_id").alias("order_item_order_id"), F.date_format("order_date", "yyyy-MM").alias("order_month"))
-    sold = (retail.lines_of_orders(lines, months).withColumnRenamed("order_item_product_id", "product_id").join(dims, "product_id")
-            .withColumns({"units": F.col("order_item_quantity").cast("long"), "revenue": cents("order_item_subtotal")}))
+    spread = lines.select("order_item_order_id", "order_item_id", "order_item_product_id", "order_item_quantity",
+                          "order_item_subtotal").repartition(tasks, "order_item_order_id")
+    sold = (retail.lines_of_orders(spread, months)
+            .select("order_item_order_id", "order_month", F.col("order_item_product_id").alias("product_id"),
+                    F.col("order_item_quantity").cast("long").alias("units"), cents("order_item_subtotal").alias("revenue"))
+            .join(dims, "product_id").repartition(tasks, "order_item_order_id"))
     shared_root(lines.sparkSession)
     measures = [F.coalesce(F.sum("units"), F.lit(0)).alias("units"), money_sum("revenue").alias("revenue")]
     rows, reports = sold, []

@@ -107,3 +107,21 @@ def test_smaller_values_are_counted_over_ranges(spark):
     df = spark.range(1000).select((F.col("id") % 37).alias("v"))
     got = {r.v: r.below for r in ranking.count_smaller(df, "v", "below").collect()}
     assert got == {v: sum(i % 37 < v for i in range(1000)) for v in range(37)}
+
+
+def test_sales_totals_spread_with_the_number_of_lines(spark, data_dir, monkeypatch):
+    """More lines are added up by more tasks, and the report stays the same."""
+    def report():
+        return sorted(map(str, orders.run_sales_totals(spark, data_dir).collect()))
+
+    whole = report()
+    monkeypatch.setattr(orders, "LINES_PER_TASK", 1000, raising=False)
+    spark.sparkContext.setJobGroup("spread", "sales totals")
+    try:
+        assert report() == whole
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("spread") for s in tracker.getJobInfo(job).stageIds]
+    lines = spark.read.parquet(f"{data_dir}/order_lines.parquet").count()
+    assert max(s.numTasks for s in stages if s) >= lines // 1000
